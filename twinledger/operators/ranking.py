@@ -31,7 +31,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "pos") ->
     # One row per partition of the sorted table, so broadcasting it is bounded.
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     joined = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    position = F.col("_offset") + F.bitwise_and(F.col("_mid"), F.lit(_LOCAL_MASK)) + F.lit(1)
+    position = F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(1)
     return joined.withColumn(name, position.cast("bigint")).drop("_mid", "_part", "_offset")
 
 
@@ -55,3 +55,23 @@ def take_positions(df: DataFrame, order: list[Column], first: int, count: int, n
     top = df.orderBy(*order).limit(first - 1 + count)
     numbered = top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return numbered.where(F.col(name) >= first)
+
+
+def group_row_number(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:
+    """1-based position of each row within its group, in ``order``, safe for huge groups.
+
+    A window partitioned by the group would send a hot group (one person with
+    a third of all lines) to one task.  Instead rows are numbered globally in
+    (group, order) -- a range sort that splits a hot group across tasks -- and
+    each group's first global position, a map-side combined minimum, is
+    subtracted.
+    """
+    group_order = [F.col(g).asc_nulls_first() for g in groups]
+    numbered = global_row_number(df, group_order + list(order), "_gpos")
+    keys = [F.col(g).alias(f"_g_{g}") for g in groups]
+    starts = numbered.groupBy(*keys).agg(F.min("_gpos").alias("_start"))
+    cond = [numbered[g].eqNullSafe(starts[f"_g_{g}"]) for g in groups]
+    joined = numbered.join(starts, cond)
+    return joined.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("bigint")).drop(
+        "_gpos", "_start", *[f"_g_{g}" for g in groups]
+    )
