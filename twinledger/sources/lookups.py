@@ -15,10 +15,11 @@ from twinledger.functions.text import not_blank, trim_edges
 
 
 def clean_id_map(pers_map: DataFrame) -> DataFrame:
-    """One row per trimmed legacy number: ``legacy_pers_no, new_pers_no, row_no``.
+    """One row per trimmed legacy number: ``legacy_pers_no, new_pers_no, row_no, first_row_no``.
 
     Rows with a blank or null number on either side are ignored; the highest
-    ``row_no`` wins.  Keys keep case and leading zeros.
+    ``row_no`` wins; ``first_row_no`` is where the number was first listed.
+    Keys keep case and leading zeros.
     """
     trimmed = pers_map.select(
         trim_edges("legacy_pers_no").alias("legacy_pers_no"),
@@ -28,6 +29,7 @@ def clean_id_map(pers_map: DataFrame) -> DataFrame:
     return trimmed.groupBy("legacy_pers_no").agg(
         F.max_by("new_pers_no", "row_no").alias("new_pers_no"),
         F.max("row_no").alias("row_no"),
+        F.min("row_no").alias("first_row_no"),
     )
 
 
