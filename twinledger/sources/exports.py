@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.functions.decoding import utf16le_body
 from twinledger.functions.text import blank, clean_text, trim_edges
 
 UTF16LE = "utf-16le"
@@ -66,11 +67,29 @@ def detected_encoding(content: Column) -> Column:
     return F.when(starts_with_utf16_bom(content) | has_nul, F.lit(UTF16LE)).otherwise(F.lit(UTF8))
 
 
+def utf16_body(content: Column) -> Column:
+    """The bytes after a FF FE mark, for UTF-16LE files only (null otherwise)."""
+    return F.when(starts_with_utf16_bom(content), F.substring(content, F.lit(3), F.length(content)))
+
+
+def decoded(content: Column) -> Column:
+    """``struct<text, strict>``: UTF-16LE after a FF FE mark (mark dropped), else UTF-8.
+
+    Undecodable bytes are dropped; ``strict`` is false when any were.  UTF-8
+    decoding stays in the JVM; only UTF-16 bodies visit the Arrow helper.
+    """
+    body16 = utf16le_body(utf16_body(content))
+    repaired = F.make_valid_utf8(content.cast("string"))
+    body8 = F.regexp_replace(repaired, "\ufffd", "")
+    strict8 = F.is_valid_utf8(content.cast("string"))
+    return F.when(
+        starts_with_utf16_bom(content), F.struct(body16["text"].alias("text"), body16["strict"].alias("strict"))
+    ).otherwise(F.struct(body8.alias("text"), strict8.alias("strict")))
+
+
 def decoded_text(content: Column) -> Column:
     """Text of a file: UTF-16LE after a FF FE mark (mark dropped), else UTF-8 with bad bytes dropped."""
-    body16 = F.decode(F.substring(content, F.lit(3), F.length(content)), "UTF-16LE")
-    body8 = F.regexp_replace(F.make_valid_utf8(content.cast("string")), "�", "")
-    return F.when(starts_with_utf16_bom(content), body16).otherwise(body8)
+    return decoded(content)["text"]
 
 
 def file_lines(files: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -160,11 +179,14 @@ def label_position(header: Column, label: str) -> Column:
     return F.when(pos > 0, pos - 1)
 
 
-def scan_by_labels(files: DataFrame, labels: dict[str, str], extra: list[str] | None = None) -> DataFrame:
+def scan_by_labels(
+    files: DataFrame, labels: dict[str, str], extra: list[str] | None = None, drop_header_lines: bool = True
+) -> DataFrame:
     """Headed files read by header label: each ``label -> column`` located per file.
 
-    Besides the header rules of :func:`scan_headed`, lines equal to the header
-    are dropped.  A label missing from a file gives null.
+    The header rules of :func:`scan_headed` apply; with ``drop_header_lines``
+    lines equal to the header are dropped too.  A label missing from a file
+    gives null.
     """
     keep = ["file_name", *(extra or [])]
     lined = file_lines(files, keep)
@@ -179,7 +201,9 @@ def scan_by_labels(files: DataFrame, labels: dict[str, str], extra: list[str] |
     )
     at_cols = [f"_at_{i}" for i in range(len(labels))]
     rows = explode_lines(located, [*keep, "header_line", "n_header", *at_cols])
-    kept = rows.where((F.col("line_no") > 1) & ~blank("line") & (F.col("line") != F.col("header_line")))
+    kept = rows.where((F.col("line_no") > 1) & ~blank("line"))
+    if drop_header_lines:
+        kept = kept.where(F.col("line") != F.col("header_line"))
     fields = F.split(F.col("line"), TAB, -1)
     parsed = kept.select(*keep, "line_no", *at_cols, "n_header", fields.alias("f")).where(
         F.size("f") <= F.col("n_header")
@@ -201,3 +225,24 @@ def first_deliveries(files: DataFrame) -> DataFrame:
     first = meta.groupBy("sha256").agg(F.min(F.struct("received_at", "file_name")).alias("first"))
     names = first.select(F.col("first.file_name").alias("file_name"))
     return files.join(names, "file_name", "left_semi")
+
+
+# A parsed dataset document: column order in the metadata, records as label -> text.
+JSON_DOCUMENT_SCHEMA = "metadata struct<columns: array<string>>, data array<map<string,string>>"
+
+
+def scan_json_dataset(files: DataFrame, labels: list[str] = LEGACY_LABELS) -> DataFrame:
+    """Dataset documents ``{metadata, data}``: one row per record, in array order (``row_seq`` from 0).
+
+    A record missing a label gives null; values keep their text.  A document is
+    parsed inside its own row, so only the explode fans it out.
+    """
+    docs = files.where(F.col("source_system") == F.lit("dataset")).select(
+        "file_name", F.from_json(decoded_text(F.col("content")), JSON_DOCUMENT_SCHEMA).alias("doc")
+    )
+    records = docs.select("file_name", F.posexplode("doc.data").alias("row_seq", "rec"))
+    return records.select(
+        "file_name",
+        F.col("row_seq").cast("bigint").alias("row_seq"),
+        *[F.col("rec")[label].alias(LABEL_COLUMNS[label]) for label in labels],
+    )
