@@ -12,7 +12,9 @@ from twinledger.functions.text import not_blank, trim_edges
 from twinledger.operators.ranking import take_positions
 from twinledger.operators.totals import TOTAL_TYPE
 
-FILE_ORDER = [F.col("file_name").asc(), F.col("line_no").asc()]
+def file_order() -> list:
+    """File order of export lines."""
+    return [F.col("file_name").asc(), F.col("line_no").asc()]
 
 
 def filter_records(
@@ -30,7 +32,7 @@ def filter_records(
         cond = cond & (F.col("emp_name") == F.lit(name))
     hits = lines.where(cond).select("file_name", "line_no", "pers_no", "emp_name", "for_period", "wage_type", "amount")
     total = hits.count()
-    page = take_positions(hits, FILE_ORDER, skip + 1, limit, "row_pos")
+    page = take_positions(hits, file_order(), skip + 1, limit, "row_pos")
     return page.select(
         "row_pos", "file_name", "line_no", "pers_no", "emp_name", "for_period", "wage_type", "amount",
         F.lit(total).cast("bigint").alias("total_matches"),
@@ -60,7 +62,7 @@ def search_records(
         cond = cond & (F.col("amount_value") <= F.lit(Decimal(str(max_amount))))
     hits = valued.where(cond)
     total = hits.count()
-    page = take_positions(hits, FILE_ORDER, 1, limit, "row_pos")
+    page = take_positions(hits, file_order(), 1, limit, "row_pos")
     return page.select(
         "row_pos", "file_name", "line_no", "pers_no", "for_period", "wage_type", "amount", "amount_value",
         F.lit(total).cast("bigint").alias("total_matches"),
