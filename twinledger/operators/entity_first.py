@@ -195,9 +195,10 @@ def mapped_comparison_rows(matched: DataFrame, unmatched: DataFrame, cap: int =
         "difference",
         "line_rank",
     )
+    # Matched rows by (ecc_id, wage_type); unmatched by (status, ecc_id, ecp_id, line_rank).
     order = [
         F.col("_part"), F.col("status"), F.col("ecc_id").asc_nulls_first(), F.col("ecp_id").asc_nulls_first(),
-        F.col("wage_type").asc_nulls_first(), F.col("line_rank").asc_nulls_first(),
+        F.col("line_rank").asc_nulls_first(), F.col("wage_type").asc_nulls_first(),
     ]
     top = m.unionByName(u).orderBy(*order).limit(cap)
     ranked = top.withColumn("row_pos", F.row_number().over(Window.orderBy(*order)))

@@ -105,6 +105,8 @@ def write_delimited(
         .option("encoding", charset)
         .option("lineSep", "\n")
         .option("quote", "\u0000")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
         .schema(", ".join(f"`{c}` string" for c in LEGACY_TEXT_COLUMNS))
         .csv(path)

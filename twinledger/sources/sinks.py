@@ -89,5 +89,7 @@ def write_delimited(
         .option("emptyValue", "")
         .option("quote", "\u0000")
         .option("escapeQuotes", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
