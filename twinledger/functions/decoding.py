@@ -11,8 +11,9 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-UTF16_RESULT = "text string, strict boolean"
+UTF16_RESULT = StructType([StructField("text", StringType()), StructField("strict", BooleanType())])
 
 
 @F.pandas_udf(UTF16_RESULT)

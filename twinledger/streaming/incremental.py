@@ -27,6 +27,7 @@ from twinledger.sources import exports as X
 from twinledger.sources import lookups
 from twinledger.sources.sinks import publish_table, read_published
 from twinledger.sources.tables import EXPORT_FILES, PERS_MAP, WAGE_TYPES, fresh_output_dir, read_table
+from twinledger.streaming.upsert import key_join
 
 REGISTRY_SCHEMA = "file_name string, sha256 string, received_at timestamp"
 SUMS_SCHEMA = "source_system string, pers_no string, wage_type string, amount decimal(38,2), file_name string"
@@ -115,10 +116,10 @@ def reconcile_run(spark: SparkSession, files: DataFrame, id_map: DataFrame, cata
         all_sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{state_dir}/file_sums").join(valid, "file_name", "left_semi")
         new_sums = all_sums.join(fresh_names.select("file_name"), "file_name", "left_semi")
         affected = keyed_sums(new_sums, id_map).select(*KEYS).distinct()
-        recomputed = totals_of(keyed_sums(all_sums, id_map).join(affected, KEYS, "left_semi"), catalog)
+        recomputed = totals_of(key_join(keyed_sums(all_sums, id_map), affected, KEYS, "left_semi"), catalog)
         try:
             previous = read_published(spark, f"{state_dir}/result")
-            kept = previous.select(*T.RESULT_COLUMNS).join(affected, KEYS, "left_anti")
+            kept = key_join(previous.select(*T.RESULT_COLUMNS), affected, KEYS, "left_anti")
             result = kept.unionByName(recomputed)
         except AnalysisException:
             result = recomputed

@@ -105,10 +105,10 @@ def incremental_export_ingest(
     out_dir = out_dir or fresh_output_dir(spark, "incremental_export_ingest")
     source = files_dir or tables_dir
     schema = read_table(spark, tables_dir, EXPORT_FILES).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{EXPORT_FILES}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = reader.parquet(f"{source.rstrip('/')}/{EXPORT_FILES}*.parquet")
     query = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(spark, batch, batch_id, out_dir))
         .option("checkpointLocation", f"{out_dir}/checkpoint")

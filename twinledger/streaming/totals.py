@@ -27,13 +27,12 @@ RESULT_SCHEMA = (
 KEYS = ["ecp_id", "wage_type"]
 
 
-def line_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of one table stored as ``<table>.parquet`` files (or folders) under ``folder``."""
-    schema = read_table(spark, folder, table).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+def line_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
+    """A file stream of one table landing as ``<table>*.parquet`` files under ``folder``."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def streaming_sums(legacy: DataFrame, new: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -93,8 +92,8 @@ def streaming_totals(
     id_map = lookups.clean_id_map(read_table(spark, tables_dir, PERS_MAP))
     catalog = lookups.clean_code_catalog(read_table(spark, tables_dir, WAGE_TYPES)).persist()
     sums = streaming_sums(
-        line_stream(spark, source, LEGACY_LINES, max_files_per_trigger),
-        line_stream(spark, source, NEW_LINES, max_files_per_trigger),
+        line_stream(spark, source, LEGACY_LINES, read_table(spark, tables_dir, LEGACY_LINES).schema, max_files_per_trigger),
+        line_stream(spark, source, NEW_LINES, read_table(spark, tables_dir, NEW_LINES).schema, max_files_per_trigger),
         id_map,
     )
     result_path = f"{out_dir}/result"

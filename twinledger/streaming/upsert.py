@@ -35,7 +35,7 @@ def upsert(spark: SparkSession, path: str, changed: DataFrame, keys: list[str],
         merged = fresh
     else:
         touched = fresh.select(BUCKET).distinct()
-        kept = existing.join(touched, BUCKET, "left_semi").join(fresh.select(*keys), keys, "left_anti")
+        kept = key_join(existing.join(touched, BUCKET, "left_semi"), fresh, keys, "left_anti")
         # Materialize before overwriting folders that the plan reads from.
         merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
     (
@@ -45,3 +45,13 @@ def upsert(spark: SparkSession, path: str, changed: DataFrame, keys: list[str],
         .partitionBy(BUCKET)
         .parquet(path)
     )
+
+
+def key_join(left: DataFrame, keys_df: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``left`` semi- or anti-joined with the distinct keys of ``keys_df``, null-safely."""
+    right = keys_df.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(right, cond, how)
