@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from twinledger.functions.text import ANY_WHITE_SPACE, WHITE_SPACE_CLASS
+from twinledger.functions.text import strip_white_space, trim_edges
 
 AMOUNT_TYPE = "decimal(18,2)"
 
 # A usable amount once white space, grouping commas and the negative notation
 # are gone: optional sign, digits, at most one point and at most two decimals.
-PLAIN_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2})"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+# Plain decimal text of any precision, for lenient comparisons.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 NEGATIVE_NOTATIONS = ("both", "minus", "paren")
 
@@ -33,24 +35,30 @@ def amount_value(
 ) -> Column:
     """Exact value of accounting text.
 
-    ``negatives`` selects the accepted negative notations: ``'both'``,
+    White space and grouping commas are dropped; ``(x)`` and ``x-`` are
+    negative.  ``negatives`` selects the accepted notations: ``'both'``,
     ``'minus'`` (trailing ``-``) or ``'paren'`` (``(x)``).  A notation that is
     not accepted, junk, blank or null text give ``default`` (``None`` keeps
-    null).
+    null).  One anchored regular expression per value, no extraction.
     """
     if negatives not in NEGATIVE_NOTATIONS:
         raise ValueError(f"negatives must be one of {NEGATIVE_NOTATIONS}, got {negatives!r}")
-    squeezed = F.regexp_replace(F.regexp_replace(_col(c), ANY_WHITE_SPACE, ""), ",", "")
-    paren = rf"\(({PLAIN_NUMBER})\)" if negatives in ("both", "paren") else r"(\(\))"
-    minus = rf"({PLAIN_NUMBER})-" if negatives in ("both", "minus") else r"(-\(\))"
-    # Groups: 1 = inside parentheses, 2 = before a trailing minus, 3 = plain.
-    pattern = rf"^(?:{paren}|{minus}|({PLAIN_NUMBER}))$"
-    negative = F.coalesce(
-        F.nullif(F.regexp_extract(squeezed, pattern, 1), F.lit("")),
-        F.nullif(F.regexp_extract(squeezed, pattern, 2), F.lit("")),
+    s = strip_white_space(c, also=",")
+    n = F.length(s)
+    in_paren = s.startswith("(") & s.endswith(")")
+    trailing_minus = ~in_paren & s.endswith("-")
+    body = (
+        F.when(in_paren, F.substring(s, F.lit(2), n - 2))
+        .when(trailing_minus, F.substring(s, F.lit(1), n - 1))
+        .otherwise(s)
     )
-    plain = F.nullif(F.regexp_extract(squeezed, pattern, 3), F.lit(""))
-    value = F.coalesce(-negative.try_cast(dtype), plain.try_cast(dtype))
+    allowed = F.lit(True)
+    if negatives == "minus":
+        allowed = ~in_paren
+    elif negatives == "paren":
+        allowed = ~trailing_minus
+    magnitude = F.when(allowed & body.rlike(PLAIN_NUMBER), body.try_cast(dtype))
+    value = F.when(in_paren | trailing_minus, -magnitude).otherwise(magnitude)
     if default is None:
         return value.cast(dtype)
     fallback = default if isinstance(default, Column) else F.lit(default).cast(dtype)
@@ -59,10 +67,8 @@ def amount_value(
 
 def parse_decimal_text(c: Column | str) -> Column:
     """Plain decimal number text (commas and edge white space removed) as double, else null."""
-    text = F.regexp_replace(
-        F.regexp_replace(_col(c), rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$", ""), ",", ""
-    )
-    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), text.try_cast("double"))
+    text = F.regexp_replace(trim_edges(c), ",", "")
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def format_amount(c: Column | str) -> Column:

@@ -1,8 +1,9 @@
 """Text cleanup expressions.
 
 Exports are padded with all kinds of white space (tabs, no-break spaces, ...),
-and Spark's ``trim`` only removes the ASCII space, so edge trimming is a
-regular expression over an explicit white-space class.
+and Spark's one-argument ``trim`` only removes the ASCII space, so trimming
+uses ``btrim`` with an explicit set of white-space characters: a plain
+character scan, no regular expression.
 """
 
 from __future__ import annotations
@@ -10,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that count as white space when trimming: the same set as
-# Python's str.isspace() -- ASCII controls TAB..CR, the file/group/record/unit
-# separators 0x1C..0x1F, SPACE, NEL, NO-BREAK SPACE, OGHAM SPACE MARK,
-# EN QUAD..HAIR SPACE, LINE SEPARATOR, PARAGRAPH SEPARATOR, NARROW NO-BREAK
-# SPACE, MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
-WHITE_SPACE_CLASS = (
-    r"\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# The code points that count as white space -- the same set as Python's
+# str.isspace(): TAB..CR, the file/group/record/unit separators 0x1C..0x1F,
+# SPACE, NEL, NO-BREAK SPACE, OGHAM SPACE MARK, EN QUAD..HAIR SPACE,
+# LINE SEPARATOR, PARAGRAPH SEPARATOR, NARROW NO-BREAK SPACE, MEDIUM
+# MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
+WHITE_SPACE_CODE_POINTS = (
+    [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+     0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
-EDGE_WHITE_SPACE = rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
-ANY_WHITE_SPACE = rf"[{WHITE_SPACE_CLASS}]+"
+WHITE_SPACE_CHARS = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +29,12 @@ def _col(c: Column | str) -> Column:
 
 def trim_edges(c: Column | str) -> Column:
     """Remove leading and trailing white space; null stays null."""
-    return F.regexp_replace(_col(c), EDGE_WHITE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
+
+
+def strip_white_space(c: Column | str, also: str = "") -> Column:
+    """Remove every white-space character (and the characters in ``also``) anywhere in the text."""
+    return F.translate(_col(c), WHITE_SPACE_CHARS + also, "")
 
 
 def clean_text(c: Column | str) -> Column:

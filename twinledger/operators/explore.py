@@ -69,42 +69,29 @@ def search_records(
     )
 
 
-def exact_kth_value(values: DataFrame, column: str, k: int, buckets: int = 1024) -> Decimal | None:
-    """The value at 0-based position ``k`` of ``column`` sorted ascending, computed exactly.
+def kth_in_cents(cents: DataFrame, lo: int, hi: int, k: int, buckets: int = 1 << 16) -> int | None:
+    """0-based ``k``-th smallest of the bigint column ``c`` (all values within ``lo .. hi``).
 
     Histogram narrowing: each pass counts rows per equal-width bucket of the
-    remaining value range (one aggregate, ``buckets`` rows back), keeps the
-    bucket that holds position ``k`` and repeats; once the range holds few
-    distinct values they are counted directly.  Nothing but bucket counts
-    reaches the driver, and no task holds more than a partial aggregate.
+    remaining range (one aggregate, at most ``buckets`` rows back), keeps the
+    bucket that holds position ``k`` and repeats; once the range is no wider
+    than ``buckets`` the distinct values are counted directly.  Only bucket
+    counts reach the driver and every pass is a map-side combined aggregate,
+    so a value shared by a third of the rows costs nothing extra.
     """
-    v = F.col(column)
-    base = values.select(v.cast("decimal(38,2)").alias("v")).where(F.col("v").isNotNull())
-    bounds = base.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0 or k < 0 or k >= bounds["n"]:
-        return None
-    # Work on integer cents so bucket arithmetic stays exact.
-    lo, hi = int(bounds["lo"] * 100), int(bounds["hi"] * 100)
-    cents = base.select((F.col("v") * 100).cast("bigint").alias("c"))
     rank = k
     while True:
         window = cents.where((F.col("c") >= lo) & (F.col("c") <= hi))
         span = hi - lo + 1
         if span <= buckets:
-            counts = window.groupBy("c").count().orderBy("c").collect()
-            for row in counts:
+            for row in window.groupBy("c").count().orderBy("c").collect():
                 if rank < row["count"]:
-                    return Decimal(row["c"]) / 100
+                    return row["c"]
                 rank -= row["count"]
             return None
         width = -(-span // buckets)
-        counts = (
-            window.groupBy(((F.col("c") - F.lit(lo)) / F.lit(width)).cast("bigint").alias("b"))
-            .count()
-            .orderBy("b")
-            .collect()
-        )
-        for row in counts:
+        bucket = F.floor((F.col("c") - F.lit(lo)) / F.lit(width)).cast("bigint")
+        for row in window.groupBy(bucket.alias("b")).count().orderBy("b").collect():
             if rank < row["count"]:
                 lo, hi = lo + row["b"] * width, min(hi, lo + (row["b"] + 1) * width - 1)
                 break
@@ -113,6 +100,18 @@ def exact_kth_value(values: DataFrame, column: str, k: int, buckets: int = 1024)
             return None
 
 
+def exact_kth_value(values: DataFrame, column: str, k: int, buckets: int = 1 << 16) -> Decimal | None:
+    """The value at 0-based position ``k`` of a two-decimal ``column`` sorted ascending, exactly."""
+    cents = values.select((F.col(column).cast("decimal(38,2)") * 100).cast("bigint").alias("c")).where(
+        F.col("c").isNotNull()
+    )
+    bounds = cents.agg(F.min("c").alias("lo"), F.max("c").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if bounds["n"] == 0 or k < 0 or k >= bounds["n"]:
+        return None
+    found = kth_in_cents(cents, bounds["lo"], bounds["hi"], k, buckets)
+    return None if found is None else Decimal(found) / 100
+
+
 DATASET_STATS_SCHEMA = (
     "unique_employees bigint, unique_wage_types bigint, count bigint, sum decimal(28,2), mean decimal(28,2), "
     "min decimal(18,2), max decimal(18,2), median decimal(18,2)"
@@ -137,7 +136,11 @@ def dataset_stats(lines: DataFrame) -> DataFrame:
     if n == 0:
         zero = Decimal("0.00")
         return spark.createDataFrame([(0, 0, 0, zero, zero, zero, zero, zero)], DATASET_STATS_SCHEMA)
-    median = exact_kth_value(valued, "v", n // 2)
+    # The median passes re-read one small column: write it once (cutting the
+    # lineage back to the scan and parse) instead of re-parsing every pass.
+    cents = valued.select((F.col("v") * 100).cast("bigint").alias("c")).checkpoint(eager=True)
+    found = kth_in_cents(cents, int(row["min"] * 100), int(row["max"] * 100), n // 2)
+    median = Decimal(found) / 100
     result = spark.createDataFrame(
         [(row["unique_employees"], row["unique_wage_types"], n, row["sum"], row["sum"], row["min"], row["max"], median)],
         "unique_employees bigint, unique_wage_types bigint, count bigint, sum decimal(38,2), total decimal(38,2), "

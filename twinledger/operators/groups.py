@@ -46,27 +46,41 @@ def map_graph(pers_map: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node, label``: label = the smallest node (binary order) of the node's component."""
+CHECKPOINT_EVERY = 2
+
+
+def connected_labels(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """``node, label``: label = the smallest node (binary order) of the node's component.
+
+    Each round carries every node's previous label next to the new one, so
+    detecting convergence is a filter on the round's own output, not another
+    join.  Rounds are persisted, and checkpointed every ``checkpoint_every``
+    rounds so the lineage a lost executor replays stays short.
+    """
+    # Every round joins the edges: write them once instead of re-deriving them from the map.
+    edges = edges.checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    previous = None
+    rounds = 0
     while True:
+        rounds += 1
+        mine = labels.select("node", "label", F.lit(True).alias("own"))
         incoming = edges.join(labels, edges["b"] == labels["node"]).select(
-            edges["a"].alias("node"), labels["label"]
+            edges["a"].alias("node"), labels["label"], F.lit(False).alias("own")
+        )
+        spread = mine.unionByName(incoming).groupBy("node").agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("before")
         )
-        spread = labels.unionByName(incoming).groupBy("node").agg(F.min("label").alias("label"))
         hop = spread.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         jumped = spread.join(hop, spread["label"] == hop["_n"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            "node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"), "before"
         )
-        labels = jumped
+        jumped = jumped.checkpoint(eager=True) if rounds % checkpoint_every == 0 else jumped.persist()
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = jumped
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels
 

@@ -51,7 +51,9 @@ def store_reconciliation(totals: DataFrame, out_dir: str, run_id: str = "default
     """
     run_root = f"{out_dir.rstrip('/')}/{run_id}"
     publish_table(totals, f"{run_root}/totals", partition_by=["status"], sort_within=["ecp_id", "wage_type"])
-    publish_table(T.reconcile_summary(totals).coalesce(1), f"{run_root}/summary")
+    # The summary is computed from the stored rows, not by running the plan again.
+    stored = read_published(totals.sparkSession, f"{run_root}/totals")
+    publish_table(T.reconcile_summary(stored).coalesce(1), f"{run_root}/summary")
     return run_root
 
 
@@ -128,13 +130,10 @@ def write_results(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def write_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the result as JSON lines (nulls kept) with the summary beside it; returns the rows read back."""
     out_dir = out_dir or fresh_output_dir(spark, "write_json")
-    totals = compute_totals(spark, tables_dir).persist()
-    try:
-        write_json_lines(totals, f"{out_dir}/totals.jsonl")
-        write_json_lines(T.reconcile_summary(totals).coalesce(1), f"{out_dir}/summary.jsonl")
-    finally:
-        totals.unpersist()
-    return spark.read.schema(RESULT_SCHEMA).json(f"{out_dir}/totals.jsonl")
+    write_json_lines(compute_totals(spark, tables_dir), f"{out_dir}/totals.jsonl")
+    stored = spark.read.schema(RESULT_SCHEMA).json(f"{out_dir}/totals.jsonl")
+    write_json_lines(T.reconcile_summary(stored).coalesce(1), f"{out_dir}/summary.jsonl")
+    return stored
 
 
 def amount_delta_status(spark: SparkSession, tables_dir: str, status_rule: str = "sign") -> DataFrame:

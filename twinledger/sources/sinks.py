@@ -31,11 +31,12 @@ def publish_table(
     spark = df.sparkSession
     version_dir = f"{root.rstrip('/')}/v={_version()}"
     out = df
-    if partition_by:
-        # Cluster by the partition columns first so each task writes few files.
-        out = out.repartition(*partition_by)
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+    # No repartition by the partition columns: a low-cardinality column such as
+    # a status would leave a handful of tasks writing everything.  Each task
+    # sorts its rows by partition value and writes one file per value it holds.
+    order = [*(partition_by or []), *(sort_within or [])]
+    if order:
+        out = out.sortWithinPartitions(*order)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
