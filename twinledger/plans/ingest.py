@@ -71,29 +71,37 @@ def check_readable(files: DataFrame) -> None:
 
 
 def parse_export_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Legacy text files as one cleaned, typed dataset table with its metadata profile beside it."""
+    """Legacy text files as one cleaned, typed dataset table with its metadata profile beside it.
+
+    One aggregation over the parsed rows gives every file's row count and
+    inference counts; the overall column types and the per-file profile both
+    come from it, and the typed write is the only other pass over the files.
+    """
     files = _files(spark, tables_dir)
     legacy = X.text_files(files, "legacy")
     check_readable(legacy)
-    rows, types = I.parse_export_dataset(files)
-    out_dir = out_dir or fresh_output_dir(spark, "parse_export_dataset")
-    rows.write.mode("errorifexists").parquet(f"{out_dir}/dataset")
-    dataset = spark.read.parquet(f"{out_dir}/dataset")
-    parsed_at = datetime.now(timezone.utc).isoformat()
-    profile = I.dataset_profile(files).select(
-        F.col("file_name").alias("source_file"),
-        "delimiter",
-        "encoding",
-        "rows",
-        "columns",
-        "column_types",
-        F.lit(parsed_at).alias("parsed_at"),
-        F.col("size_bytes").alias("file_size_bytes"),
-        "sha256",
-        F.lit(json.dumps(types)).alias("table_column_types"),
-    )
-    profile.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/metadata")
-    return dataset
+    stats = I.inference_stats(I.parsed_rows(legacy), I.LEGACY_COLUMNS).persist()
+    try:
+        rows, types = I.parse_export_dataset(files, stats)
+        out_dir = out_dir or fresh_output_dir(spark, "parse_export_dataset")
+        rows.write.mode("errorifexists").parquet(f"{out_dir}/dataset")
+        parsed_at = datetime.now(timezone.utc).isoformat()
+        profile = I.dataset_profile(files, stats).select(
+            F.col("file_name").alias("source_file"),
+            "delimiter",
+            "encoding",
+            "rows",
+            "columns",
+            "column_types",
+            F.lit(parsed_at).alias("parsed_at"),
+            F.col("size_bytes").alias("file_size_bytes"),
+            "sha256",
+            F.lit(json.dumps(types)).alias("table_column_types"),
+        )
+        profile.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/metadata")
+    finally:
+        stats.unpersist()
+    return spark.read.parquet(f"{out_dir}/dataset")
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
