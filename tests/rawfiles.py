@@ -59,7 +59,7 @@ def positional_rows(f: dict, width: int) -> list[tuple]:
     lines = lines_of(f["content"])
     out = []
     for i, line in enumerate(lines[1:], start=2):
-        fields = [x.strip() for x in line.split("\t")]
+        fields = [x.strip() for x in line.replace("\ufffd", "").split("\t")]
         if not "".join(fields).strip() or fields[0] == "Pers.No.":
             continue
         fields = (fields + [""] * width)[:width]

@@ -118,3 +118,14 @@ def test_unmapped_person_shows_five_lines_and_group_count(spark):
     rows = E.unmatched_persons(lines, empty, id_map, catalog).collect()
     assert len(rows) == 5
     assert {(r.status, r.ecp_id, r.groups) for r in rows} == {("ECC Only", "Not Mapped", 2)}
+
+
+def test_group_records_by_name(spark):
+    from twinledger.operators import entity_first as E
+
+    lines = spark.createDataFrame(
+        [("f", 2, "1", " Ann ", "A", "1.00"), ("f", 1, "1", "Ann", "B", "2.00"), ("f", 3, "2", "  ", "A", "3.00")],
+        "file_name string, line_no bigint, pers_no string, emp_name string, wage_type string, amount string",
+    )
+    rows = E.group_records_by_name(lines).collect()
+    assert [(r.name, r.n_lines, [x.line_no for x in r.lines]) for r in rows] == [("Ann", 2, [1, 2])]

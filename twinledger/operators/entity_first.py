@@ -257,3 +257,15 @@ def group_records(lines: DataFrame) -> DataFrame:
         "n_lines",
         F.col("lines").cast("array<struct<file_name:string,line_no:bigint,for_period:string,amount:string>>").alias("lines"),
     )
+
+
+def group_records_by_name(lines: DataFrame) -> DataFrame:
+    """Lines nested per trimmed employee name (blank names skipped), ordered by file position."""
+    from twinledger.functions.text import trim_edges
+
+    keyed = lines.select(
+        trim_edges("emp_name").alias("name"),
+        F.struct("file_name", "line_no", "pers_no", "wage_type", "amount").alias("line"),
+    ).where(~blank("name"))
+    grouped = keyed.groupBy("name").agg(F.count(F.lit(1)).alias("n_lines"), F.array_sort(F.collect_list("line")).alias("lines"))
+    return grouped.select("name", "n_lines", "lines")

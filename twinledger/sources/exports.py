@@ -157,7 +157,8 @@ def scan_positional(files: DataFrame, names: list[str], extra: list[str] | None
     """
     keep = ["file_name", *(extra or [])]
     rows = explode_lines(file_lines(files, keep), keep)
-    fields = F.split(F.col("line"), TAB, -1)
+    # Replacement characters are dropped whatever the encoding.
+    fields = F.split(F.translate(F.col("line"), "\ufffd", ""), TAB, -1)
     parsed = rows.select(*keep, "line_no", fields.alias("f")).where(
         (F.col("line_no") > 1)
         & ~blank(F.array_join(F.col("f"), ""))
