@@ -81,11 +81,14 @@ def streaming_totals(
     out_dir: str | None = None,
     lines_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Run the stream over everything available (restartable) and return the result table.
 
     ``lines_dir`` is where the ``legacy_lines*.parquet`` and ``new_lines*.parquet``
     files land (default: ``tables_dir``); the id map and catalogue are static.
+    ``buckets`` sets how finely the result is split for upserts: a micro-batch
+    rewrites only the buckets its changed keys fall in.
     """
     out_dir = out_dir or fresh_output_dir(spark, "streaming_totals")
     source = lines_dir or tables_dir
@@ -99,7 +102,7 @@ def streaming_totals(
     result_path = f"{out_dir}/result"
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, result_path, finish(batch, catalog), KEYS, RESULT_SCHEMA)
+        upsert(spark, result_path, finish(batch, catalog), KEYS, RESULT_SCHEMA, buckets)
 
     query = (
         sums.writeStream.outputMode("update")

@@ -27,9 +27,15 @@ def read_bucketed(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         return None
 
 
-def upsert(spark: SparkSession, path: str, changed: DataFrame, keys: list[str], schema: str) -> None:
-    """Replace the rows of ``changed``'s keys in the table at ``path`` (others untouched)."""
-    fresh = with_bucket(changed, keys)
+def upsert(
+    spark: SparkSession, path: str, changed: DataFrame, keys: list[str], schema: str, buckets: int = BUCKETS
+) -> None:
+    """Replace the rows of ``changed``'s keys in the table at ``path`` (others untouched).
+
+    ``buckets`` must stay the same for the life of a table; choose it so a
+    bucket stays a few hundred MB at the table's expected size.
+    """
+    fresh = with_bucket(changed, keys, buckets)
     existing = read_bucketed(spark, path, schema)
     if existing is None:
         merged = fresh
