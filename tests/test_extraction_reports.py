@@ -118,3 +118,12 @@ def test_search_is_literal_and_case_insensitive(spark):
     )
     got = S.search_persons(index, "  ANN.lee ").collect()
     assert [r.pos for r in got] == [1] and got[0].total_matches == 1
+
+
+def test_person_lookup_equals_the_filtered_documents(spark, tiny):
+    docs = reports.person_documents(spark, tiny)
+    some = docs.where("ecp_id <> 'N/A'").orderBy("ecp_id").first().ecp_id
+    got = reports.person_lookup(spark, tiny, some)
+    want = docs.where(docs.ecp_id == some)
+    assert got.count() == want.count() == 1
+    assert got.exceptAll(want).count() == 0

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.amounts import AMOUNT_TYPE, amount_value
-from twinledger.functions.text import blank, not_blank
+from twinledger.functions.text import blank, not_blank, trim_edges
 from twinledger.operators.totals import LEGACY_ONLY, MATCHED, NEW_ONLY, TOTAL_TYPE
 
 UNKNOWN = "Unknown"
@@ -217,8 +217,6 @@ def sample_per_person(lines: DataFrame, n: int = 5) -> DataFrame:
 
 def person_pair_counts(a: DataFrame, b: DataFrame, name: str, n: int = 10) -> DataFrame:
     """For one trimmed name: per dataset the match count and first ``n`` lines (a null row when none)."""
-    from twinledger.functions.text import trim_edges
-
     spark = a.sparkSession
     schema = "dataset string, count bigint, line_rank int, file_name string, line_no bigint, wage_type string, amount string"
     parts = []
@@ -241,8 +239,6 @@ def person_pair_counts(a: DataFrame, b: DataFrame, name: str, n: int = 10) -> Da
 
 def group_records(lines: DataFrame) -> DataFrame:
     """Lines nested per trimmed (pers_no, wage_type), ordered by file position; blank keys skipped."""
-    from twinledger.functions.text import trim_edges
-
     keyed = lines.select(
         trim_edges("pers_no").alias("pers_no"),
         trim_edges("wage_type").alias("wage_type"),
@@ -261,8 +257,6 @@ def group_records(lines: DataFrame) -> DataFrame:
 
 def group_records_by_name(lines: DataFrame) -> DataFrame:
     """Lines nested per trimmed employee name (blank names skipped), ordered by file position."""
-    from twinledger.functions.text import trim_edges
-
     keyed = lines.select(
         trim_edges("emp_name").alias("name"),
         F.struct("file_name", "line_no", "pers_no", "wage_type", "amount").alias("line"),

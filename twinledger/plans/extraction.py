@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.operators import validation as V
 from twinledger.sources import lookups
-from twinledger.sources.sinks import write_delimited
 from twinledger.sources.tables import (
     LEGACY_LINES,
     LEGACY_SYSTEM,
@@ -116,8 +115,3 @@ def extract_person_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     summary.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/summary")
     return lines.drop("expected_text")
 
-
-def write_stacked_text(stacked_lines: DataFrame, path: str, encoding: str = "utf-8") -> None:
-    """Stacked lines as one tab-separated table clustered by person (never one file per person)."""
-    write_delimited(stacked_lines, path, encoding=encoding, cluster_by=["new_id"])
-
