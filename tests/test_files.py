@@ -41,3 +41,19 @@ def test_line_numbers_survive_file_splits(spark, tmp_path, split_bytes):
     assert by_file["small.txt"] == {1: "a", 2: "b", 3: "", 4: "c"}
     if split_bytes == 64:
         assert blocks > 1
+
+
+def test_splittable_scan_matches_the_file_table_scan(spark, tmp_path):
+    rows = [HEADER] + [f"{i}\tN{i}\tX\t2024{i % 12 + 1:02d}\td\tW{i % 7}\tText\t\t{i}.00" for i in range(300)]
+    rows[50] = ""
+    rows[120] = "too\tmany\tfields\tin\tthis\tline\tfor\tthe\theader\tof\tnine"
+    rows[200] = "short\tline"
+    (tmp_path / "new_1.txt").write_text("\r\n".join(rows), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        splittable = X.scan_headed_lines(numbered_lines(spark, str(tmp_path)), X.NEW_COLUMNS).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    whole = X.scan_delimited(export_files_from_folder(spark, str(tmp_path), "new", "*.txt")).collect()
+    assert sorted(splittable) == sorted(whole) and len(whole) == 298

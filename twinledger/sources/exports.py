@@ -247,3 +247,22 @@ def scan_json_dataset(files: DataFrame, labels: list[str] = LEGACY_LABELS) -> Da
         F.col("row_seq").cast("bigint").alias("row_seq"),
         *[F.col("rec")[label].alias(LABEL_COLUMNS[label]) for label in labels],
     )
+
+
+def scan_headed_lines(lines: DataFrame, names: list[str]) -> DataFrame:
+    """:func:`scan_headed`'s rules over an already numbered ``file_name, line_no, line`` table.
+
+    Works on the splittable output of :func:`twinledger.sources.files.numbered_lines`:
+    each file's header width comes from its line 1 (one small row per file)
+    and is joined back to the file's lines, so no file is gathered in one task.
+    """
+    widths = lines.where(F.col("line_no") == 1).select(
+        "file_name", F.size(F.split(F.col("line"), TAB, -1)).alias("n_header")
+    )
+    body = lines.where((F.col("line_no") > 1) & ~blank("line")).join(widths, "file_name")
+    parsed = body.select("file_name", "line_no", "n_header", F.split(F.col("line"), TAB, -1).alias("f")).where(
+        F.size("f") <= F.col("n_header")
+    )
+    return parsed.select(
+        "file_name", "line_no", *[F.get(F.col("f"), i).alias(name) for i, name in enumerate(names)]
+    )
