@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.text import clean_text, not_blank, trim_edges
+from twinledger.functions.text import clean_text, trim_edges
 from twinledger.operators.ranking import group_row_number
 from twinledger.sources.tables import LEGACY_SYSTEM, NEW_SYSTEM
 
@@ -184,7 +184,3 @@ def category_order(validated: DataFrame, groups: list[str], name: str = "line_or
     order = category_sort_key() + [F.col("code").asc_nulls_first(), F.col("file_name").asc(), F.col("line_no").asc()]
     return group_row_number(validated, groups, order, name)
 
-
-def first_blank_free_name(names: Column, order: Column) -> Column:
-    """Aggregate: the first non-blank name in ``order``."""
-    return F.min_by(names, F.when(not_blank(names), order))
