@@ -121,6 +121,7 @@ def test_unmapped_person_shows_five_lines_and_group_count(spark):
 
 
 def test_group_records_by_name(spark):
+    # Names and amounts are made up for the test.
     from twinledger.operators import entity_first as E
 
     lines = spark.createDataFrame(

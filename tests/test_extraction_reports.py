@@ -81,6 +81,7 @@ STACK = (
 
 
 def test_side_by_side_last_line_wins_and_difference_is_legacy_minus_new(spark):
+    # Persons, names and amounts are made up for the test.
     rows = [
         ("N1", "L1", "ECC", 1, "f", 1, "Ann", "", "", "", "A", "t", "", "10.00", "Earnings"),
         ("N1", "L1", "ECC", 1, "f", 2, "Ann", "", "", "", "A", "t", "", "30.00", "Earnings"),
@@ -112,6 +113,7 @@ def test_paging_figures(spark):
 
 
 def test_search_is_literal_and_case_insensitive(spark):
+    # Names are made up for the test.
     index = spark.createDataFrame(
         [(1, "100", "L1", "Ann.Lee", 2), (2, "200", "L2", "annXlee", 1)],
         "pos bigint, ecp_id string, ecc_id string, name string, total_entries bigint",

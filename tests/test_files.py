@@ -10,6 +10,7 @@ HEADER = "Pers.No.\tLast name First name\tPY\tFor-pe\tPmt date\tWT\tWage Type Lo
 
 
 def test_folder_files_feed_the_scanners(spark, tmp_path):
+    # Names and amounts are made up for the test.
     text = HEADER + "\r\n1\tAnn\tX\t202401\t2024-01-25\tA\tPay\t\t(1.00)\r\n\r\n2\tBo\tX\t202401\n"
     (tmp_path / "a.txt").write_bytes(b"\xff\xfe" + text.encode("utf-16-le"))
     (tmp_path / "b.txt").write_bytes(text.encode("utf-8"))

@@ -63,6 +63,7 @@ def test_file_inventory_matches_plain_python(spark, request, which):
 
 
 def test_utf16_file_reads_like_its_utf8_twin(spark):
+    # Names and amounts are made up for the test.
     text = "Pers.No.\tLast name First name\tPY\tFor-pe\tPmt date\tWT\tWage Type Long Text\tNumber\tAmount\r\n" \
            "1\tAnn\tX\t202401\t2024-01-25\tA\tPay\t\t(1.00)\r\n\r\n2\tBo\tX\t202401\n"
     rows = [("a.txt", "new", b"\xff\xfe" + text.encode("utf-16-le")), ("b.txt", "new", text.encode("utf-8"))]
@@ -75,6 +76,7 @@ def test_utf16_file_reads_like_its_utf8_twin(spark):
 
 
 def test_malformed_utf16_file_does_not_stop_the_batch(spark):
+    # Deliberately corrupted file bodies, made up for the test.
     good = "Pers.No.\tWT\tAmount\n1\tA\t1.00\n".encode("utf-8")
     rows = [
         ("good.txt", "new", good),
