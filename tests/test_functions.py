@@ -83,3 +83,20 @@ def test_amount_never_raises(spark, negatives):
     df = spark.createDataFrame([(j,) for j in junk], "a string")
     assert df.select(amount_value("a", negatives)).count() == len(junk)
     assert df.select(F.sum(amount_value("a", negatives))).first()[0] == Decimal("0.00")
+
+
+def test_parsing_undoes_formatting_for_any_amount(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cents = st.integers(min_value=-(10**16) + 1, max_value=10**16 - 1)
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(cents, min_size=1, max_size=200))
+    def check(values):
+        df = spark.createDataFrame([(Decimal(v) / 100,) for v in values], "v decimal(18,2)")
+        text = df.select("v", format_amount("v").alias("t"))
+        back = text.select("v", amount_value("t").alias("b")).collect()
+        assert all(r.b == r.v for r in back)
+
+    check()
