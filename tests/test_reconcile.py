@@ -97,3 +97,30 @@ def test_top_differences_ties_break_on_key(spark):
     for parts in (1, 2):
         top = T.top_differences(df.repartition(parts), 1).collect()
         assert [r.ecp_id for r in top] == ["1"]
+
+
+def test_stored_run_serves_filters_and_pages(spark, tiny, tmp_path):
+    reconcile.reconcile_totals(spark, tiny, out_dir=str(tmp_path), run_id="r")
+    run = str(tmp_path / "r")
+    live = reconcile.compute_totals(spark, tiny)
+    stored = reconcile.filter_results(spark, tiny, status="ECP Only", results_dir=run)
+    computed = reconcile.filter_results(spark, tiny, status="ECP Only")
+    assert stored.exceptAll(computed).count() == 0 and computed.exceptAll(stored).count() == 0
+    assert reconcile.filter_results(spark, tiny, status="no such status").count() == 0
+
+    sort = [("difference", "desc"), ("wage_type", "asc")]
+    page = reconcile.result_page(spark, tiny, status="Matched", sort=sort, page=2, page_size=10, results_dir=run).collect()
+    matched = live.where("status = 'Matched'").orderBy(
+        F.col("difference").desc_nulls_last(), F.col("wage_type").asc_nulls_first(),
+        F.col("ecp_id").asc_nulls_first(), F.col("wage_type").asc_nulls_first(),
+    ).collect()
+    assert [r.row_pos for r in page] == list(range(11, 21))
+    assert [(r.ecp_id, r.wage_type) for r in page] == [(r.ecp_id, r.wage_type) for r in matched[10:20]]
+    assert {(r.total_rows, r.has_prev) for r in page} == {(len(matched), True)}
+    beyond = reconcile.result_page(spark, tiny, page=10**6, page_size=10)
+    assert beyond.count() == 0
+
+
+def test_page_size_limits(spark, tiny):
+    with pytest.raises(ValueError):
+        reconcile.result_page(spark, tiny, page_size=5)
