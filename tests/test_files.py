@@ -58,3 +58,22 @@ def test_splittable_scan_matches_the_file_table_scan(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     whole = X.scan_delimited(export_files_from_folder(spark, str(tmp_path), "new", "*.txt")).collect()
     assert sorted(splittable) == sorted(whole) and len(whole) == 298
+
+
+def test_folder_files_through_inventory_and_batch(spark, tmp_path):
+    # Names and amounts are made up for the test.
+    text = (HEADER + "\n1\tAnn\tX\t202401\t2024-01-25\tA\tPay\t\t1.00\n").encode("utf-8")
+    (tmp_path / "one.txt").write_bytes(text)
+    (tmp_path / "one_again.txt").write_bytes(text)
+    (tmp_path / "empty.txt").write_bytes(b"")
+    from twinledger.sources import ingest as I
+
+    files = export_files_from_folder(spark, str(tmp_path), "new", "*.txt")
+    inventory = {r.file_name: r for r in I.file_inventory(files).collect()}
+    assert inventory["one.txt"].sha256 == inventory["one_again.txt"].sha256
+    assert {inventory["one.txt"].duplicate_of, inventory["one_again.txt"].duplicate_of} == {"one.txt", "one_again.txt"}
+    # Spark's file scans skip zero-length files: the empty delivery is not listed.
+    assert "empty.txt" not in inventory
+    _, outcomes = I.batch_parse(files)
+    got = {r.file_name: (r.status, r.rows) for r in outcomes.collect()}
+    assert got == {"one.txt": ("success", 1), "one_again.txt": ("success", 1)}

@@ -23,7 +23,11 @@ _PARTITION_SHIFT = 33
 def export_files_from_folder(
     spark: SparkSession, folder: str, source_system: str, pattern: str = "*"
 ) -> DataFrame:
-    """``file_name, source_system, received_at, content`` for the files under ``folder`` matching ``pattern``."""
+    """``file_name, source_system, received_at, content`` for the files under ``folder`` matching ``pattern``.
+
+    Spark's file scans skip zero-length files, so an empty delivery does not
+    appear here; list the folder separately if empty files must be reported.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
