@@ -57,7 +57,8 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(counts) > WORDS_PER_ROUND:
                 yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
                 counts.clear()
-    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())}).astype({"n": "int64"})
+    if counts:
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
 def encoded_words(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -100,8 +101,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [list(set(WORD.findall(text or "")) - frequent.value.keys()) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "word": found}).explode("word").dropna(subset="word")
+            found = [set(WORD.findall(text or "")) - frequent.value.keys() for text in batch["text"]]
+            if any(found):
+                doc_ids = batch["doc_id"].repeat([len(words) for words in found])
+                yield pd.DataFrame({"doc_id": doc_ids.to_numpy(), "word": [word for words in found for word in words]})
 
     def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -28,14 +28,14 @@ THRESHOLD = 0.3
 FOLDS = 5
 
 FEATURES = {
-    "words": F.log1p("n_words"),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbols": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "capitals": F.col("n_upper") / F.greatest("word_chars", F.lit(1)),
-    "digits": F.col("n_digits") / F.greatest("word_chars", F.lit(1)),
-    "marks": F.col("n_marks") / F.greatest("word_chars", F.lit(1)),
-    "duplicate_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeats": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+    "words": "ln(1 + n_words)",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "symbols": "n_symbols / greatest(word_chars, 1)",
+    "capitals": "n_upper / greatest(word_chars, 1)",
+    "digits": "n_digits / greatest(word_chars, 1)",
+    "marks": "n_marks / greatest(word_chars, 1)",
+    "duplicate_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "repeats": "n_repeat_words / greatest(n_words, 1)",
 }
 
 Rule = tuple[tuple[str, str, float], ...]
@@ -114,7 +114,7 @@ def with_quality_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     statistics of 0.  An empty table gives an empty result.
     """
     measured = stored(with_text_statistics(docs.select("doc_id", "text")), "text-statistics")
-    features = measured.select("doc_id", *[F.coalesce(c, F.lit(0.0)).alias(name) for name, c in FEATURES.items()])
+    features = measured.select("doc_id", *[F.expr(formula).alias(name) for name, formula in FEATURES.items()])
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
     intercept, weights = fit_rules(features.join(known, "doc_id").where(~held_out()))
     scored = features.select("doc_id", held_out().alias("held_out"), score(intercept, weights).alias("score"))

@@ -35,7 +35,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(r"secret|token|key|passw|pwd|credential|auth|bearer|private|signature|cookie|session", re.IGNORECASE)
 BEFORE = 48
 AROUND = 2048
-MIN_NEW_BYTES_PER_CHAR = 0.7
+MIN_NEW_BYTES_PER_CHAR = 0.85
 
 # Words that identifiers, paths and addresses in code are made of.
 IDENTIFIERS = (

@@ -8,7 +8,9 @@ WORDS = 5
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n - 1, base)]).astype(np.uint64), dtype=np.uint64)
+    factors = np.full(n, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
 # Bytes stand for random numbers, positions for powers of an odd number modulo 2**64 (and of its inverse).
