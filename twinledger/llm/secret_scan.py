@@ -35,7 +35,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(r"secret|token|key|passw|pwd|credential|auth|bearer|private|signature|cookie|session", re.IGNORECASE)
 BEFORE = 48
 AROUND = 2048
-MIN_NEW_BYTES_PER_CHAR = 0.85
+MIN_NEW_BYTES_PER_CHAR = 0.8
 
 # Words that identifiers, paths and addresses in code are made of.
 IDENTIFIERS = (
@@ -52,10 +52,11 @@ IDENTIFIERS = (
 
 
 def new_bytes(candidate: str, around: str) -> int:
-    """Bytes that ``candidate`` adds to the compressed text when the identifiers and ``around`` are known already."""
-    known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    """Bytes that ``candidate`` adds to the compressed text that precedes it: the identifiers and what is ``around`` it."""
+    known = zstandard.ZstdCompressionDict(IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_dict_id=False)
-    return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
+    before = IDENTIFIERS + b" " + around.encode() + b" "
+    return len(packer.compress(before + candidate.encode())) - len(packer.compress(before))
 
 
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
