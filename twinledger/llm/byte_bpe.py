@@ -101,7 +101,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [set(WORD.findall(text or "")) - frequent.value.keys() for text in batch["text"]]
+            usual = frequent.value
+            found = [{word for word in set(WORD.findall(text or "")) if word not in usual} for text in batch["text"]]
             if any(found):
                 doc_ids = batch["doc_id"].repeat([len(words) for words in found])
                 yield pd.DataFrame({"doc_id": doc_ids.to_numpy(), "word": [word for words in found for word in words]})

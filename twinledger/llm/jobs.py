@@ -17,6 +17,7 @@ from twinledger.llm import (
     near_duplicates,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     secret_scan,
     url_filter,
 )
@@ -64,6 +65,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document earlier ones have already, and a digest of the rest."""
+    left = repeated_passages.without_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = byte_bpe.read_ranks()

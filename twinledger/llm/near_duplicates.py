@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.shingles import normal_words, shingles
 from twinledger.llm.storage import shared_folder, stored
-from twinledger.operators.groups import connected_labels
 
 MIN_PERCENT = 85
 # Two documents at the limit share no band of the 20 with a probability of 4 in 10 million.
@@ -118,6 +117,27 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*").distinct()
 
 
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every end of the edges ``a, b`` (given both ways): the smallest node that it is connected with.
+
+    Each round joins every node with the neighbour of the smallest hash and
+    keeps only edges between what is still apart, so the edges shrink by a
+    constant share at least; groups tied to one node vanish in the first round.
+    """
+    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("at")).distinct()
+    rounds = 0
+    while not edges.isEmpty():
+        rounds += 1
+        order = lambda c: F.xxhash64(c, F.lit(rounds))
+        lowest = edges.groupBy("a").agg(F.min(F.struct(order("b").alias("h"), "b")).alias("m"))
+        joined = lowest.select("a", F.when(F.col("m.h") < order("a"), F.col("m.b")).otherwise(F.col("a")).alias("to")).checkpoint()
+        labels = labels.join(joined, labels["at"] == joined["a"], "left").select("node", F.coalesce("to", "at").alias("at")).checkpoint()
+        ends = joined.select(F.col("a").alias("b"), F.col("to").alias("other"))
+        edges = edges.join(joined, "a").join(ends, "b").where("to != other").select(F.col("to").alias("a"), F.col("other").alias("b"))
+        edges = edges.distinct().checkpoint()
+    return labels.join(labels.groupBy("at").agg(F.min("node").alias("label")), "at").select("node", "label")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -136,7 +156,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = classes.select("node", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("_last")).where("b < _last").drop("_last").checkpoint()
     ties = _both_ways(keys.join(shared, "key").select(F.col("node").alias("a"), "b")).checkpoint()
-    clusters = connected_labels(ties.select(F.col("a").alias("node")).distinct(), ties)
+    clusters = connected_labels(ties)
 
     sized = clusters.join(classes.select("node", "n_shingles"), "node")
     blocks = sized.groupBy("label").agg((F.floor(F.sum("n_shingles") / BLOCK_SHINGLES) + 1).cast("int").alias("blocks")).checkpoint()
@@ -145,7 +165,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = spread.select("node", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
     found = _both_ways(texts.groupBy("label", "i", "j").applyInPandas(_link, "a bigint, b bigint")).checkpoint()
-    connected = connected_labels(found.select(F.col("a").alias("node")).distinct(), found)
+    connected = connected_labels(found)
 
     named = classes.select("words_md5", "node").join(connected, "node", "left")
     named = stored(named.select("words_md5", F.coalesce("label", "node").alias("first_id")), "named-classes")
