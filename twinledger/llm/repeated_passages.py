@@ -52,6 +52,16 @@ def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return lowest[starts], (sums[ends] - sums[starts]) * down[starts], starts, ends - starts
 
 
+def _by_bytes(rows: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: leading zeros then compress to nothing in the shuffle."""
+    return np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), SEGMENT.itemsize).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(SEGMENT.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(SEGMENT).ravel()
+
+
 def _settle(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``kept, removed``: of equal segments the one in the earliest document, and those in later documents."""
     rows = rows[np.lexsort((rows["doc"], rows["hash"], rows["anchor"]))]
@@ -78,7 +88,7 @@ def _pack(buckets: int):
             out = []
             for bucket in np.flatnonzero(np.diff(edges)):
                 kept, removed = _settle(rows[order[edges[bucket] : edges[bucket + 1]]])
-                out.append((bucket, kept.tobytes(), removed[["doc", "start", "size"]].astype(PLACE).tobytes()))
+                out.append((bucket, _by_bytes(kept), removed[["doc", "start", "size"]].astype(PLACE).tobytes()))
             yield pd.DataFrame(out, columns=["bucket", "segments", "removed"])
 
     return pack
@@ -99,7 +109,7 @@ def _places(rows: np.ndarray, anchors: np.ndarray | None = None) -> pd.DataFrame
 
 
 def _compare_hashes(group: pd.DataFrame) -> pd.DataFrame:
-    rows, removed = _settle(np.frombuffer(b"".join(group["segments"]), SEGMENT))
+    rows, removed = _settle(np.concatenate([_from_bytes(data) for data in group["segments"]]))
     gone = np.concatenate([np.frombuffer(b"".join(group["removed"]), PLACE), removed[["doc", "start", "size"]].astype(PLACE)])
     # What is left of an anchor are different segments; they matter if they lie in different documents.
     first = np.flatnonzero(np.append(True, rows["anchor"][1:] != rows["anchor"][:-1])[: len(rows)])
