@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +90,7 @@ def kth_in_cents(cents: DataFrame, lo: int, hi: int, k: int, buckets: int = 1 <<
                 rank -= row["count"]
             return None
         width = -(-span // buckets)
-        bucket = F.floor((F.col("c") - F.lit(lo)) / F.lit(width)).cast("bigint")
+        bucket = F.expr(f"(c - ({lo})) div {width}")
         for row in window.groupBy(bucket.alias("b")).count().orderBy("b").collect():
             if rank < row["count"]:
                 lo, hi = lo + row["b"] * width, min(hi, lo + (row["b"] + 1) * width - 1)
@@ -141,21 +141,12 @@ def dataset_stats(lines: DataFrame) -> DataFrame:
     cents = valued.select((F.col("v") * 100).cast("bigint").alias("c")).checkpoint(eager=True)
     found = kth_in_cents(cents, int(row["min"] * 100), int(row["max"] * 100), n // 2)
     median = Decimal(found) / 100
-    result = spark.createDataFrame(
-        [(row["unique_employees"], row["unique_wage_types"], n, row["sum"], row["sum"], row["min"], row["max"], median)],
-        "unique_employees bigint, unique_wage_types bigint, count bigint, sum decimal(38,2), total decimal(38,2), "
-        "min decimal(18,2), max decimal(18,2), median decimal(18,2)",
-    )
-    # Decimal rounding in Spark is half away from zero.
-    return result.select(
-        "unique_employees",
-        "unique_wage_types",
-        "count",
-        F.round("sum", 2).cast(TOTAL_TYPE).alias("sum"),
-        F.round(F.col("total") / F.lit(n), 2).cast(TOTAL_TYPE).alias("mean"),
-        "min",
-        "max",
-        "median",
+    # Rounded once, from the exact sum, half away from zero.
+    with localcontext(prec=60):
+        mean = (row["sum"] / n).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return spark.createDataFrame(
+        [(row["unique_employees"], row["unique_wage_types"], n, row["sum"], mean, row["min"], row["max"], median)],
+        DATASET_STATS_SCHEMA,
     )
 
 

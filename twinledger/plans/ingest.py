@@ -65,7 +65,7 @@ def scan_json_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_readable(files: DataFrame) -> None:
     """Raise naming the files that have no content."""
-    bad = [r[0] for r in files.where(F.col("content").isNull()).select("file_name").limit(20).collect()]
+    bad = [r[0] for r in files.where(F.col("content").isNull()).select("file_name").collect()]
     if bad:
         raise ValueError(f"unreadable export files: {', '.join(bad)}")
 

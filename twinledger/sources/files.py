@@ -57,7 +57,6 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     offsets = blocks.select(
         "file_path", "block", "first_mid", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
-    # One row per (file, split): bounded by the number of splits, never by the data.
-    joined = raw.join(F.broadcast(offsets), ["file_path", "block"])
+    joined = raw.join(offsets, ["file_path", "block"])
     line_no = F.col("offset") + (F.col("mid") - F.col("first_mid")) + 1
     return joined.select("file_name", line_no.cast("bigint").alias("line_no"), "line")

@@ -1,8 +1,9 @@
 """Writers: partitioned result tables, JSON lines and tab-separated text.
 
-Result tables are published by version: each write goes to a new folder and
-a small pointer names the current one, so a rerun replaces what readers see
-in one step and a failed rerun leaves the previous result in place.
+Result tables are published by version: each write goes to a new folder, then
+a line naming it is appended to a small log whose newest entry is current.
+Nothing is overwritten, so a rerun replaces what readers see in one step and a
+rerun stopped at any point leaves the previous result in place.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def publish_table(
     sort_within: list[str] | None = None,
     fmt: str = "parquet",
 ) -> str:
-    """Write ``df`` to a new version folder under ``root`` and point ``root/_current`` at it."""
+    """Write ``df`` to a new version folder under ``root`` and log it in ``root/_current``."""
     spark = df.sparkSession
     version_dir = f"{root.rstrip('/')}/v={_version()}"
     out = df
@@ -42,16 +43,17 @@ def publish_table(
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(version_dir)
     pointer = spark.createDataFrame([(version_dir,)], "path string")
-    pointer.coalesce(1).write.mode("overwrite").text(f"{root.rstrip('/')}/{CURRENT_POINTER}")
+    pointer.coalesce(1).write.mode("append").text(f"{root.rstrip('/')}/{CURRENT_POINTER}")
     return version_dir
 
 
 def current_version(spark: SparkSession, root: str) -> str:
     """Folder of the version that ``publish_table`` last published under ``root``."""
-    rows = spark.read.text(f"{root.rstrip('/')}/{CURRENT_POINTER}").collect()
-    if len(rows) != 1:
+    # Version folders are named by time, so the newest one is the largest.
+    newest = spark.read.text(f"{root.rstrip('/')}/{CURRENT_POINTER}").agg(F.max("value")).first()[0]
+    if newest is None:
         raise RuntimeError(f"no published table under {root}")
-    return rows[0][0]
+    return newest
 
 
 def read_published(spark: SparkSession, root: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -121,9 +121,9 @@ def reconcile_run(spark: SparkSession, files: DataFrame, id_map: DataFrame, cata
             previous = read_published(spark, f"{state_dir}/result")
             kept = key_join(previous.select(*T.RESULT_COLUMNS), affected, KEYS, "left_anti")
             result = kept.unionByName(recomputed)
-        except AnalysisException:
-            result = recomputed
-        except RuntimeError:
+        except (AnalysisException, RuntimeError) as unreadable:
+            if registry is not None:
+                raise RuntimeError(f"files are registered under {state_dir}, but their result can't be read") from unreadable
             result = recomputed
         publish_table(result, f"{state_dir}/result", partition_by=["status"])
         fresh_names.write.mode("append").parquet(f"{state_dir}/processed")

@@ -56,10 +56,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     registry = _read(spark, f"{out_dir}/registry", REGISTRY_SCHEMA)
     if registry is not None:
         known = registry.where(F.col("batch_id") != batch_id).groupBy("sha256").agg(
-            F.min("received_at").alias("known_at")
+            F.min(F.struct("received_at", "file_name")).alias("known_at")
         )
         candidates = candidates.join(known, "sha256", "left").where(
-            F.col("known_at").isNull() | (F.col("received_at") < F.col("known_at"))
+            F.col("known_at").isNull() | (F.struct("received_at", "file_name") < F.col("known_at"))
         ).drop("known_at")
     candidates = candidates.persist()
     try:
