@@ -120,15 +120,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def connected_labels(edges: DataFrame) -> DataFrame:
     """``node, label`` for every end of the edges ``a, b`` (given both ways): the smallest node that it is connected with.
 
-    Each round joins every node with the neighbour of the smallest hash and
-    keeps only edges between what is still apart, so the edges shrink by a
-    constant share at least; groups tied to one node vanish in the first round.
+    Each round joins every node with its lowest neighbour and keeps only edges
+    between what is still apart.  Lowest is by id and by a new hash in turn:
+    groups tied to their smallest id vanish in the first round, and long
+    chains shrink by a constant share in every second one.
     """
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("at")).distinct()
     rounds = 0
     while not edges.isEmpty():
         rounds += 1
-        order = lambda c: F.xxhash64(c, F.lit(rounds))
+        order = lambda c: F.col(c) if rounds % 2 else F.xxhash64(c, F.lit(rounds))
         lowest = edges.groupBy("a").agg(F.min(F.struct(order("b").alias("h"), "b")).alias("m"))
         joined = lowest.select("a", F.when(F.col("m.h") < order("a"), F.col("m.b")).otherwise(F.col("a")).alias("to")).checkpoint()
         labels = labels.join(joined, labels["at"] == joined["a"], "left").select("node", F.coalesce("to", "at").alias("at")).checkpoint()
