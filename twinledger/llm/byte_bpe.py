@@ -2,35 +2,48 @@
 
 Texts are split into pre-tokens ("words" below: words with their leading
 space, numbers, punctuation, white space).  BPE never joins tokens across
-them, so each distinct word of the corpus is encoded once, however often it
-occurs.  The ids then return to the places of the word: frequent words, which
-make up most of every text, as a table of bounded size on every executor, all
-others by a join.
+them, so a word has the same ids wherever it occurs.
+
+1. Documents are taken in blocks.  A block is its distinct words and, for every
+   position, the number of the word that stands there.
+2. The distinct words of all blocks are shuffled by word, and each is encoded
+   once.  A word that is in every text arrives once per block, not once per use.
+3. The ids return to their blocks, where the positions put them in order.
+
+Words, positions and ids travel packed, many to a row, so both shuffles
+together are smaller than the texts.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
-from collections import Counter
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.llm.storage import stored
-
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD = regex.compile(SPLIT_PATTERN)
 
-# Frequent words kept on every executor: at most this many, none longer than MAX_FREQUENT_LENGTH.
-MAX_FREQUENT_WORDS = 500_000
-MAX_FREQUENT_LENGTH = 40
-WORDS_PER_ROUND = 1_000_000
+# A block ends with the document that reaches this many characters.
+BLOCK_CHARS = 8_000_000
+# Encoded words that a task remembers before it starts afresh.
+KNOWN_WORDS = 500_000
+# Positions put in order at a time.
+POSITIONS = 1_000_000
+
+PACKED = "bucket int, block bigint, part int, numbers binary, data binary, doc_ids array<string>, n_words array<bigint>"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -49,88 +62,122 @@ def packed(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter[str] = Counter()
-    for batch in batches:
-        for text in batch["text"]:
-            counts.update(WORD.findall(text or ""))
-            if len(counts) > WORDS_PER_ROUND:
-                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                counts.clear()
-    if counts:
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers: all lowest bytes first, all highest, mostly zeros, last."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def encoded_words(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``word, n, ids``: every distinct word of the texts, how often it occurs, and its packed ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+def _unsqueeze(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(shared.value)
-        for batch in batches:
-            yield batch.assign(ids=[packed(encoder.encode_ordinary(word)) for word in batch["word"]])
 
-    counts = docs.select("text").mapInPandas(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.mapInPandas(encode, "word string, n bigint, ids binary")
+class Pieces:
+    """Sequences of different sizes, held end to end, to be strung together by their numbers."""
 
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.sizes = values, sizes.astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
-def frequent_words(words: DataFrame) -> DataFrame:
-    """The most frequent words, as many as ``MAX_FREQUENT_WORDS`` allows; words of equal frequency stay together."""
-    short = words.where(F.length("word") <= MAX_FREQUENT_LENGTH)
-    size = F.floor(F.log2("n") * 4)
-    least, room = None, MAX_FREQUENT_WORDS
-    for row in short.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["size"]
-    return short.where(size >= least) if least is not None else short.where(F.lit(False))
+    def strung(self, numbers: np.ndarray) -> bytes:
+        whole = []
+        for at in range(0, len(numbers), POSITIONS):
+            some = numbers[at : at + POSITIONS]
+            sizes = self.sizes[some]
+            shifts = self.starts[some] - (np.cumsum(sizes) - sizes)
+            whole.append(self.values[np.arange(sizes.sum()) + np.repeat(shifts, sizes)].tobytes())
+        return b"".join(whole)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def _blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple[list[str | None], list[str]]]:
+    doc_ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            doc_ids.append(doc_id)
+            texts.append(text or "")
+            size += len(texts[-1])
+            if size >= block_chars:
+                yield doc_ids, texts
+                doc_ids, texts, size = [], [], 0
+    if texts:
+        yield doc_ids, texts
+
+
+def _split(buckets: int, block_chars: int):
+    """Per block one row with the positions (part -1) and one per bucket of its distinct words (parts from 0)."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get().partitionId() << 32
+        for block, (doc_ids, texts) in enumerate(_blocks(batches, block_chars), task):
+            seen: dict[str, int] = defaultdict()
+            seen.default_factory = seen.__len__
+            found = [np.fromiter(map(seen.__getitem__, WORD.findall(text)), np.uint32) for text in texts]
+            by_bucket: dict[int, list[str]] = defaultdict(list)
+            for word in sorted(seen):
+                by_bucket[zlib.crc32(word.encode()) % buckets].append(word)
+            parts = sorted(by_bucket.items())
+            # Words are numbered by bucket, so the ids that return from the buckets only have to be put end to end.
+            number = np.empty(len(seen), np.uint32)
+            number[[seen[word] for _, words in parts for word in words]] = np.arange(len(seen))
+            rows = [(block % buckets, block, -1, _squeeze(number[np.concatenate(found)]), None, doc_ids, [len(f) for f in found])]
+            rows += [(bucket, block, bucket, None, zstandard.compress(json.dumps(words, ensure_ascii=False).encode()), None, None) for bucket, words in parts]
+            yield pd.DataFrame(rows, columns=["bucket", "block", "part", "numbers", "data", "doc_ids", "n_words"])
+
+    return split
+
+
+def _assemble(group: pd.DataFrame) -> pd.DataFrame:
+    group = group.sort_values("part")
+    positions, words = group.iloc[0], group.iloc[1:]
+    none = np.zeros(0, np.uint32)
+    ids = Pieces(np.concatenate([none, *map(_unsqueeze, words["data"])]), np.concatenate([none, *map(_unsqueeze, words["numbers"])]))
+    ends = np.cumsum(positions["n_words"])
+    whole = [ids.strung(numbers) for numbers in np.split(_unsqueeze(positions["numbers"]), ends[:-1])]
+    return pd.DataFrame({"doc_id": positions["doc_ids"], "n_tokens": [len(w) // 4 for w in whole], "token_ids": whole})
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id, n_tokens, token_ids`` for every document; ``token_ids`` holds packed ids.
 
     The ids equal those of encoding each text as a whole without special
     tokens.  Null and empty texts have none.  Repeated documents are encoded
-    alike; extra columns of ``docs`` don't matter.
+    alike; extra columns of ``docs`` don't matter.  ``docs`` should come from
+    storage: a task that is repeated has to meet its rows in the same order.
     """
-    docs = docs.select("doc_id", "text")
-    words = stored(encoded_words(docs, ranks), "encoded-words")
-    table = frequent_words(words).select("word", "ids").toPandas()
-    frequent = docs.sparkSession.sparkContext.broadcast(dict(zip(table["word"], map(bytes, table["ids"]))))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(ranks)
 
-    def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, known = word_encoder(shared.value), {}
         for batch in batches:
-            usual = frequent.value
-            found = [{word for word in set(WORD.findall(text or "")) if word not in usual} for text in batch["text"]]
-            if any(found):
-                doc_ids = batch["doc_id"].repeat([len(words) for words in found])
-                yield pd.DataFrame({"doc_id": doc_ids.to_numpy(), "word": [word for words in found for word in words]})
-
-    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            whole = []
-            for text, rare, ids in zip(batch["text"], batch["words"], batch["ids"]):
-                known = dict(zip(rare, ids)) if rare is not None else {}
-                usual = frequent.value
-                whole.append(b"".join([usual[w] if w in usual else known[w] for w in WORD.findall(text or "")]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(ids) // 4 for ids in whole], "token_ids": whole})
-
-    rare = docs.mapInPandas(rare_words, "doc_id bigint, word string")
-    back = rare.join(words.select("word", "ids"), "word").groupBy("doc_id").agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
-    back = back.select(F.col("doc_id").alias("_id"), F.col("rare.word").alias("words"), F.col("rare.ids").alias("ids"))
-    joined = docs.join(back, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
-    return joined.mapInPandas(assemble, "doc_id bigint, n_tokens bigint, token_ids binary")
+            for at in np.flatnonzero(batch["part"] >= 0):
+                words = json.loads(zstandard.decompress(batch.at[at, "data"]))
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                known.update((word, encoder.encode_ordinary(word)) for word in words if word not in known)
+                ids = [known[word] for word in words]
+                batch.at[at, "numbers"] = _squeeze(np.array([len(i) for i in ids]))
+                batch.at[at, "data"] = _squeeze(np.array([token for i in ids for token in i]))
+            yield batch
+
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    words = texts.mapInPandas(_split(buckets, block_chars), PACKED).repartition("bucket")
+    blocks = words.mapInPandas(encode_words, PACKED).groupBy("block")
+    encoded = blocks.applyInPandas(_assemble, "doc_id string, n_tokens bigint, token_ids binary")
+    return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded``: the bytes that ``token_ids`` stand for, from the table of token bytes."""
     shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token = shared.value.__getitem__
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = [shared.value.get(rank, b"") for rank in range(max(shared.value) + 1)]
+        table = Pieces(np.frombuffer(b"".join(tokens), np.uint8), np.array([len(token) for token in tokens]))
         for batch in batches:
-            yield batch.assign(decoded=[b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in batch["token_ids"]])
+            decoded = [table.strung(np.frombuffer(ids, "<u4")) for ids in batch["token_ids"].to_pylist()]
+            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInPandas(look_up, f"{schema}, decoded binary")
+    return encoded.mapInArrow(look_up, f"{schema}, decoded binary")

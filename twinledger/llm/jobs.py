@@ -61,8 +61,8 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near duplicates that each document belongs to."""
-    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+    """The group of near duplicates, at least 85 % alike, that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), min_percent=85)
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

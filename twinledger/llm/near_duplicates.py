@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from twinledger.llm.shingles import normal_words, shingles
 from twinledger.llm.storage import shared_folder, stored
 
-MIN_PERCENT = 85
-# Two documents at the limit share no band of the 20 with a probability of 4 in 10 million.
-BANDS = 20
+MIN_PERCENT = 80
+# Two documents that are 80 % alike share no band with a probability of 2 in 10 million; at 85 %, of 5 in 10 billion.
+BANDS = 29
 ROWS = 4
 # Shingles compared in one task.
 BLOCK_SHINGLES = 4_000_000
@@ -73,8 +73,8 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()} | dict(zip(["n_shingles", "words_md5", "bands"], map(list, zip(*rows)) if rows else [[], [], []])))
 
 
-def links(sets: list[np.ndarray]) -> list[int]:
-    """For each sorted set the first one that it is connected with, by overlaps of at least ``MIN_PERCENT``.
+def links(sets: list[np.ndarray], min_percent: int) -> list[int]:
+    """For each sorted set the first one that it is connected with, by overlaps of at least ``min_percent``.
 
     Two such sets share one of their rarest elements, if each looks at as many
     as it may lack and one more.  Only sets that do, and aren't connected yet,
@@ -88,15 +88,15 @@ def links(sets: list[np.ndarray]) -> list[int]:
     holders: dict[int, list[int]] = {}
     marked = np.zeros(len(counts), dtype=bool)
     for i, elements in enumerate(own):
-        rare = elements[np.lexsort((elements, counts[elements]))][: len(elements) - -(-MIN_PERCENT * len(elements) // 100) + 1]
+        rare = elements[np.lexsort((elements, counts[elements]))][: len(elements) - -(-min_percent * len(elements) // 100) + 1]
         rare = rare[counts[rare] > 1].tolist()
         near = np.unique([j for e in rare for j in holders.get(e, ())]).astype(int)
-        near = near[(100 * np.minimum(sizes[near], sizes[i]) >= MIN_PERCENT * np.maximum(sizes[near], sizes[i]))]
+        near = near[(100 * np.minimum(sizes[near], sizes[i]) >= min_percent * np.maximum(sizes[near], sizes[i]))]
         marked[elements] = True
         while len(near := near[root[near] != root[i]]):
             some, near = near[:64], near[64:]
             both = np.add.reduceat(marked[np.concatenate([own[j] for j in some])], np.cumsum([0, *sizes[some[:-1]]]), dtype=np.int64)
-            for j in some[100 * both >= MIN_PERCENT * (sizes[some] + sizes[i] - both)]:
+            for j in some[100 * both >= min_percent * (sizes[some] + sizes[i] - both)]:
                 if root[j] != root[i]:
                     low, high = sorted((root[i], root[j]))
                     root[root == high] = low
@@ -106,11 +106,14 @@ def links(sets: list[np.ndarray]) -> list[int]:
     return root.tolist()
 
 
-def _link(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("node")
-    nodes = group["node"].to_numpy()
-    first = links([shingles(normal_words(text)) for text in group["text"]])
-    return pd.DataFrame({"a": nodes, "b": nodes[first]})
+def _link(min_percent: int):
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("node")
+        nodes = group["node"].to_numpy()
+        first = links([shingles(normal_words(text)) for text in group["text"]], min_percent)
+        return pd.DataFrame({"a": nodes, "b": nodes[first]})
+
+    return link
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -139,9 +142,12 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     return labels.join(labels.groupBy("at").agg(F.min("node").alias("label")), "at").select("node", "label")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
+    Two documents are linked if they share ``min_percent`` of their shingles or
+    more (80 at least, which the number of bands is made for).
+
     ``component_id`` is the smallest id that can be reached by links, its own
     if there is none; ``kept`` marks the document that has it.  Null, empty and
     white texts have no shingles and no links.  Rows with the same id and
@@ -165,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spread = sized.join(blocks, "label").select("node", "label", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     members = spread.select("node", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
-    found = _both_ways(texts.groupBy("label", "i", "j").applyInPandas(_link, "a bigint, b bigint")).checkpoint()
+    found = _both_ways(texts.groupBy("label", "i", "j").applyInPandas(_link(min_percent), "a bigint, b bigint")).checkpoint()
     connected = connected_labels(found)
 
     named = classes.select("words_md5", "node").join(connected, "node", "left")
