@@ -1,8 +1,8 @@
 """Byte-level BPE encoding over the distinct words of a corpus, and decoding.
 
-Texts are split into pre-tokens ("words" below: words with their leading
-space, numbers, punctuation, white space).  BPE never joins tokens across
-them, so a word has the same ids wherever it occurs.
+Texts are cut before white space.  No match of the split pattern reaches across
+such a cut, so a word (with the white space before and the punctuation after
+it) has the same ids wherever it occurs.
 
 1. Documents are taken in blocks.  A block is its distinct words and, for every
    position, the number of the word that stands there.
@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,7 +27,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 import tiktoken
 import zstandard
 from pyspark import TaskContext
@@ -34,10 +34,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD = regex.compile(SPLIT_PATTERN)
+# White space as the split pattern has it: Python's also counts four control characters.
+WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 # A block ends with the document that reaches this many characters.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 32_000_000
 # Encoded words that a task remembers before it starts afresh.
 KNOWN_WORDS = 500_000
 # Positions put in order at a time.
@@ -52,11 +53,6 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def word_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    """Encodes whatever it is given as one word."""
-    return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-
-
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
     return np.array(ids, dtype="<u4").tobytes()
@@ -72,6 +68,13 @@ def _unsqueeze(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def _in_turns(lengths: list[int]) -> np.ndarray:
+    """Places in lists put end to end, in the order of taking the next element of every list in turn."""
+    lengths = np.array(lengths, dtype=np.int64)
+    which = np.repeat(np.arange(len(lengths)), lengths)
+    return np.lexsort([which, np.arange(len(which)) - np.repeat(np.cumsum(lengths) - lengths, lengths)])
+
+
 class Pieces:
     """Sequences of different sizes, held end to end, to be strung together by their numbers."""
 
@@ -113,12 +116,13 @@ def _split(buckets: int, block_chars: int):
             seen.default_factory = seen.__len__
             found = [np.fromiter(map(seen.__getitem__, WORD.findall(text)), np.uint32) for text in texts]
             by_bucket: dict[int, list[str]] = defaultdict(list)
-            for word in sorted(seen):
+            for word in seen:
                 by_bucket[zlib.crc32(word.encode()) % buckets].append(word)
             parts = sorted(by_bucket.items())
-            # Words are numbered by bucket, so the ids that return from the buckets only have to be put end to end.
+            # Numbers follow from the buckets' lists, and words that come early, mostly frequent ones, get small numbers.
             number = np.empty(len(seen), np.uint32)
-            number[[seen[word] for _, words in parts for word in words]] = np.arange(len(seen))
+            places = np.fromiter((seen[word] for _, words in parts for word in words), np.int64)
+            number[places[_in_turns([len(words) for _, words in parts])]] = np.arange(len(seen))
             rows = [(block % buckets, block, -1, _squeeze(number[np.concatenate(found)]), None, doc_ids, [len(f) for f in found])]
             rows += [(bucket, block, bucket, None, zstandard.compress(json.dumps(words, ensure_ascii=False).encode()), None, None) for bucket, words in parts]
             yield pd.DataFrame(rows, columns=["bucket", "block", "part", "numbers", "data", "doc_ids", "n_words"])
@@ -129,10 +133,10 @@ def _split(buckets: int, block_chars: int):
 def _assemble(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values("part")
     positions, words = group.iloc[0], group.iloc[1:]
-    none = np.zeros(0, np.uint32)
-    ids = Pieces(np.concatenate([none, *map(_unsqueeze, words["data"])]), np.concatenate([none, *map(_unsqueeze, words["numbers"])]))
-    ends = np.cumsum(positions["n_words"])
-    whole = [ids.strung(numbers) for numbers in np.split(_unsqueeze(positions["numbers"]), ends[:-1])]
+    none, sizes = np.zeros(0, np.uint32), list(map(_unsqueeze, words["numbers"]))
+    ids = Pieces(np.concatenate([none, *map(_unsqueeze, words["data"])]), np.concatenate([none, *sizes]))
+    order, ends = _in_turns(list(map(len, sizes))), np.cumsum(positions["n_words"])
+    whole = [ids.strung(order[numbers]) for numbers in np.split(_unsqueeze(positions["numbers"]), ends[:-1])]
     return pd.DataFrame({"doc_id": positions["doc_ids"], "n_tokens": [len(w) // 4 for w in whole], "token_ids": whole})
 
 
@@ -148,7 +152,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = BLOCK_CH
     shared = spark.sparkContext.broadcast(ranks)
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, known = word_encoder(shared.value), {}
+        encoder, known = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={}), {}
         for batch in batches:
             for at in np.flatnonzero(batch["part"] >= 0):
                 words = json.loads(zstandard.decompress(batch.at[at, "data"]))
