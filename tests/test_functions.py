@@ -100,3 +100,10 @@ def test_parsing_undoes_formatting_for_any_amount(spark):
         assert all(r.b == r.v for r in back)
 
     check()
+
+
+def test_large_whole_numbers_keep_their_value(spark):
+    cells = ["12345678901234567", "3.0", "-7", "1e3"]
+    typed, types = infer_numeric(spark.createDataFrame([(c,) for c in cells], "a string"))
+    assert types == {"a": "bigint"}
+    assert [r["a"] for r in typed.collect()] == [12345678901234567, 3, -7, 1000]
