@@ -49,6 +49,20 @@ def test_edges_of_passages(spark, monkeypatch):
     assert repeated_passages.without_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_that_a_later_document_has_twice(spark):
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = letters(400)
+    # The first pair has the whole passage, the second one parts of it with other borders.
+    early = [(1, letters(80) + passage + letters(80)), (2, passage[30:170] + letters(90))]
+    late = [(8, passage + letters(70) + passage + letters(20)), (9, letters(60) + 3 * (passage[:200] + letters(40)))]
+    parts = [spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1) for rows in (early[:1], early[1:], late[:1], late[1:])]
+    for first, second in ((0, 2), (0, 3), (1, 2), (1, 3)):
+        got = repeated_passages.without_repeated_passages(parts[first].union(parts[second])).collect()
+        want = brute_force({i: text.encode() for i, text in (early[first], late[second - 2])})
+        assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in got} == want
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(1)
     for n in range(150):

@@ -63,11 +63,11 @@ def _from_bytes(data: bytes) -> np.ndarray:
 
 
 def _settle(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``kept, removed``: of equal segments the one in the earliest document, and those in later documents."""
+    """``kept, removed``: of equal segments all that stand in the earliest document, and those in later documents."""
     rows = rows[np.lexsort((rows["doc"], rows["hash"], rows["anchor"]))]
     new = np.append(True, (rows["hash"][1:] != rows["hash"][:-1]) | (rows["anchor"][1:] != rows["anchor"][:-1]))[: len(rows)]
-    first = rows[new]
-    return first, rows[rows["doc"] > np.repeat(first["doc"], np.diff(np.append(np.flatnonzero(new), len(rows))))]
+    earliest = np.repeat(rows["doc"][new], np.diff(np.append(np.flatnonzero(new), len(rows))))
+    return rows[rows["doc"] == earliest], rows[rows["doc"] > earliest]
 
 
 def _pack(buckets: int):
