@@ -3,7 +3,8 @@
 A long token near a word such as "key" or "secret" may be an identifier or a
 real credential.  It is compressed with zstandard, primed with a dictionary of
 common identifiers and with the text around it.  An identifier costs few
-additional bytes; a random string can't be compressed and is reported.
+additional bytes; a random string can't be compressed and is reported, with
+every other place where it stands.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import ahocorasick
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
@@ -59,6 +61,44 @@ def new_bytes(candidate: str, around: str) -> int:
     return len(packer.compress(before + candidate.encode())) - len(packer.compress(before))
 
 
+def _candidates(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Every string with a digit near a sensitive word."""
+    for m in CANDIDATE.finditer(text):
+        if re.search("[0-9]", m[0]) and SENSITIVE.search(text, max(0, m.start() - BEFORE), m.start()):
+            yield [m.span()]
+
+
+def _value(candidate: str) -> str:
+    """What stands behind the name in ``name=value``, if it is long enough by itself."""
+    value = candidate.rstrip("=").rpartition("=")[2]
+    return value if CANDIDATE.fullmatch(value) else candidate
+
+
+def _around(text: str, start: int, end: int, values: set[str]) -> str:
+    """The text on both sides, with ``values`` blanked out wherever they stand in it, also across its borders."""
+    more = max(map(len, values))
+    first = max(0, start - AROUND - more)
+    before, after = text[first:start], text[end : end + AROUND + more]
+    for value in values:
+        before, after = before.replace(value, " " * len(value)), after.replace(value, " " * len(value))
+    return before[max(0, len(before) - AROUND) :] + after[:AROUND]
+
+
+def _everywhere(text: str, values: set[str], found: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """The places of ``values`` that no span of ``found`` has already."""
+    search = ahocorasick.Automaton()
+    for value in values:
+        search.add_word(value, len(value))
+    search.make_automaton()
+    places = [(last + 1 - length, "", last + 1) for last, length in search.iter(text)]
+    reach, more = 0, []
+    for start, kind, end in sorted(found + places, key=lambda span: (span[0], -span[2], not span[1])):
+        if not kind and end > reach:
+            more.append((start, "novel", end))
+        reach = max(reach, end)
+    return more
+
+
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
     """``(start, kind, end)`` of every secret, by start and then kind; positions in code points, end exclusive."""
     found = []
@@ -67,15 +107,20 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
             continue
         found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if len(m[group]) >= least]
     base = sorted(found)
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        if any(s < end and start < e for s, _, e in base):
-            continue
-        if not re.search("[0-9]", m[0]) or not SENSITIVE.search(text, max(0, start - BEFORE), start):
+    secret: set[str] = set()
+    for lines in _candidates(text):
+        lines = [(start, end) for start, end in lines if not any(s < end and start < e for s, _, e in base)]
+        if not lines:
             continue
-        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-        if new_bytes(m[0], around) >= MIN_NEW_BYTES_PER_CHAR * len(m[0]):
+        start, end = lines[0][0], lines[-1][1]
+        strings = [text[a:b] for a, b in lines]
+        values = {_value(string) for string in strings if CANDIDATE.fullmatch(string)}
+        whole = "".join(strings)
+        if new_bytes(whole, _around(text, start, end, values or {whole})) >= MIN_NEW_BYTES_PER_CHAR * len(whole):
             found.append((start, "novel", end))
+            secret |= values
+    if secret:
+        found += _everywhere(text, secret, found)
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[1])))
 
 
