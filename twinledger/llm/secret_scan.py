@@ -4,7 +4,7 @@ A long token near a word such as "key" or "secret" may be an identifier or a
 real credential.  It is compressed with zstandard, primed with a dictionary of
 common identifiers and with the text around it.  An identifier costs few
 additional bytes; a random string can't be compressed and is reported, with
-every other place where it stands.
+every other place where it stands.  The lines of a wrapped key are one secret.
 """
 
 from __future__ import annotations
@@ -38,6 +38,15 @@ SENSITIVE = re.compile(r"secret|token|key|passw|pwd|credential|auth|bearer|priva
 BEFORE = 48
 AROUND = 2048
 MIN_NEW_BYTES_PER_CHAR = 0.8
+# Longer strings are measured in pieces: within a long one the compressor learns which characters it is made of.
+PIECE = 64
+
+# Between strings that follow each other directly: no words, at most quotes, line breaks (written out as well) and the like.
+BETWEEN = r"""(?:\\[nrt](?=["'\s])|\+(?=\s)|[^A-Za-z0-9+/_=-]){1,48}"""
+FOLLOWS = re.compile(BETWEEN)
+# Keys are wrapped at 64 to 76 characters; only the last line is shorter.
+WRAPPED = 60
+NEXT_LINE = re.compile(rf"""(?=[^A-Za-z0-9]*[\r\n\\]){BETWEEN}([A-Za-z0-9+/_=-]+)(?=[^\S\n]*(?:[\r\n\\"']|\Z))""")
 
 # Words that identifiers, paths and addresses in code are made of.
 IDENTIFIERS = (
@@ -58,14 +67,29 @@ def new_bytes(candidate: str, around: str) -> int:
     known = zstandard.ZstdCompressionDict(IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_dict_id=False)
     before = IDENTIFIERS + b" " + around.encode() + b" "
-    return len(packer.compress(before + candidate.encode())) - len(packer.compress(before))
+    n = -(-len(candidate) // PIECE)
+    cuts = [len(candidate) * i // n for i in range(n + 1)]
+    return sum(len(packer.compress(before + candidate[a:b].encode())) for a, b in zip(cuts, cuts[1:])) - n * len(packer.compress(before))
 
 
 def _candidates(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Every string with a digit near a sensitive word."""
+    """The lines, mostly one, of every string near a sensitive word or directly behind such a string."""
+    last, near = 0, False
     for m in CANDIDATE.finditer(text):
-        if re.search("[0-9]", m[0]) and SENSITIVE.search(text, max(0, m.start() - BEFORE), m.start()):
-            yield [m.span()]
+        start, end = m.span()
+        if start < last:
+            continue
+        near = near and bool(FOLLOWS.fullmatch(text, last, start)) or bool(SENSITIVE.search(text, max(0, start - BEFORE), start))
+        last = end
+        if not near:
+            continue
+        lines, width = [(start, end)], end - start
+        while width >= WRAPPED and last - lines[-1][0] == width and (following := NEXT_LINE.match(text, last)):
+            if len(following[1]) > width:
+                break
+            lines.append(following.span(1))
+            last = following.end(1)
+        yield lines
 
 
 def _value(candidate: str) -> str:
