@@ -27,6 +27,16 @@ def test_texts_that_all_pages_share_are_template():
     assert main_text.extract_together(pages[:1] * 12) == ["Welcome to our site\nStory 0\nText 0"] * 12
 
 
+def test_rare_template_texts_of_a_large_host(spark):
+    # Every 30th page has a notice that the others lack; one story stands on ten pages.
+    notice = "<section><p>Our offices are closed</p></section>"
+    story = lambda i: f"<h2>Story {i}</h2><p>Text {7 if i % 60 == 7 else i * i}</p>"
+    rows = [(i, "http://a.b/", f"<body>{notice if i % 30 == 0 else ''}<div>{story(i)}</div></body>") for i in range(600)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(7)
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert got == {i: f"Story {i}\nText {7 if i % 60 == 7 else i * i}" for i in range(600)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "x", ""), (3, "http://a.b/", "<p>one<p>two"), (3, "http://a.b/", "<p>one<p>two"), (4, "http://a.b/", "<a <b <script>x")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr("*", "1 as host", "2 as spread")

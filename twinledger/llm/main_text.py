@@ -1,26 +1,28 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  Their element trees are aligned by simple
-tree matching; a place whose text is the same on all pages belongs to the
-template, one whose text varies is content.  What elements and their names say
-(navigation, adverts, comments, ...) is used as well, and alone for hosts with
-few pages.
+Pages of one host share a template.  Their element trees are aligned with the
+host's most common one by simple tree matching.  Texts that many pages have at
+one place belong to the template, unless most pages have a text of their own
+there: then it is content.  What elements and their names say (navigation,
+adverts, comments, ...) is used as well, and alone for hosts with few pages.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.llm.storage import stored
 from twinledger.llm.url_filter import host_of
 
-# Pages aligned at once, and how many different ones must agree before a text counts as template.
-PAGES_TOGETHER = 64
+# How many different pages must agree before a text counts as template.
 MIN_AGREEING_PAGES = 8
 
 TAG = re.compile(
@@ -156,35 +158,96 @@ def matched(a: tuple, b: tuple, known: dict) -> tuple[int, list[tuple[int, int]]
     return known[a, b]
 
 
-def _places(element: Element, template: tuple, place: tuple, known: dict, out: dict[int, tuple]) -> None:
-    """The place in the template of every element that the alignment pairs with one."""
-    out[id(element)] = place
-    for i, j in matched(shape(element), template, known)[1]:
-        _places(element.children[i], template[1][j], (*place, j), known, out)
+def places(page: tuple, model: tuple, known: dict) -> list[str]:
+    """The place of every element of a page, in page order.
 
+    It is the number of the model's element that the alignment pairs with it,
+    or else the place of the element around it and its own label.
+    """
+    out: list[str] = []
+
+    def size(element: tuple) -> int:
+        return 1 + sum(map(size, element[1]))
+
+    def place(element: tuple, paired: tuple | None, number: int, name: str) -> None:
+        out.append(name)
+        pairs = dict(matched(element, paired, known)[1]) if paired else {}
+        numbers = [number + 1]
+        for child in paired[1] if paired else ():
+            numbers.append(numbers[-1] + size(child))
+        for i, child in enumerate(element[1]):
+            if i in pairs:
+                place(child, paired[1][pairs[i]], numbers[pairs[i]], str(numbers[pairs[i]]))
+            else:
+                place(child, None, 0, f"{name}/{child[0]}")
+
+    place(page, model, 0, "0")
+    return out
+
+
+def _hash(*parts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _written(element: tuple, depth: int = 0) -> Iterator[str]:
+    yield f"{depth} {element[0]}"
+    for child in element[1]:
+        yield from _written(child, depth + 1)
+
+
+def _read_shape(written: str) -> tuple:
+    """The shape that ``_written`` gave line by line."""
+    open_elements: list[tuple[str, list]] = []
+
+    def close(depth: int) -> tuple:
+        while len(open_elements) > depth:
+            label, children = open_elements.pop()
+            done = label, tuple(children)
+            if open_elements:
+                open_elements[-1][1].append(done)
+        return done
+
+    for line in written.split("\n"):
+        depth, _, label = line.partition(" ")
+        if int(depth) < len(open_elements):
+            close(int(depth))
+        open_elements.append((label, []))
+    return close(0)
 
-def template_texts(pages: list[tuple[Element, list[tuple[Element, str]]]]) -> list[set[int]]:
-    """Per page the elements whose text is the same on every page that has them."""
-    shapes = [shape(root) for root, _ in pages]
-    model = max(shapes, key=lambda s: (shapes.count(s), len(str(s))))
-    known: dict = {}
-    texts_at: dict[tuple, dict[tuple, set]] = {}
-    placed = []
-    for root, texts in pages:
-        places: dict[int, tuple] = {}
-        _places(root, model, (), known, places)
-        own: dict[int, list[str]] = {}
-        for element, text in texts:
-            own.setdefault(id(element), []).append(text)
-        whole = hash(tuple(text for _, text in texts))
-        for element, parts in own.items():
-            if element in places:
-                texts_at.setdefault(places[element], {}).setdefault(tuple(parts), set()).add(whole)
-        placed.append((places, own))
-    fixed = {
-        place for place, seen in texts_at.items() if len(seen) == 1 and len(next(iter(seen.values()))) >= MIN_AGREEING_PAGES
-    }
-    return [{element for element in own if places.get(element) in fixed} for places, own in placed]
+
+def _numbered(root: Element) -> dict[int, int]:
+    """The number of every element in page order, by its identity."""
+    numbers, waiting = {}, [root]
+    while waiting:
+        element = waiting.pop()
+        numbers[id(element)] = len(numbers)
+        waiting += reversed(element.children)
+    return numbers
+
+
+def _parse_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for html in batch["html"]:
+            root, texts = parse(html or "")
+            numbers = _numbered(root)
+            kept = [(numbers[id(element)], element.content, text) for element, text in texts if not element.aside]
+            rows.append(("\n".join(_written(shape(root))), _hash(*[text for _, text in texts]), *([k[i] for k in kept] for i in range(3))))
+        parsed = pd.DataFrame(rows, columns=["shape", "whole", "elements", "inside", "texts"], index=batch.index)
+        yield pd.concat([batch[["row", "page_id", "url", "host"]], parsed], axis=1)
+
+
+def _place_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows, known, placed = [], {}, {}
+        for row, host, written, whole, elements, texts, model in batch.itertuples(index=False):
+            if (written, model) not in placed:
+                placed[written, model] = places(_read_shape(written), _read_shape(model), known)
+            own: dict[int, list[str]] = {}
+            for element, text in zip(elements, texts):
+                own.setdefault(int(element), []).append(text)
+            rows += [(row, e, _hash(host or "", placed[written, model][e]), _hash(*parts), whole) for e, parts in own.items()]
+        yield pd.DataFrame(rows, columns=["row", "element", "place", "text", "whole"])
 
 
 def content_of(texts: list[tuple[Element, str]], template: set[int]) -> str:
@@ -195,29 +258,34 @@ def content_of(texts: list[tuple[Element, str]], template: set[int]) -> str:
 
 
 def extract_together(pages: list[str]) -> list[str]:
-    """The main texts of pages of one host."""
+    """The main texts of a few pages of one host, by the rules of ``extract_main_text``."""
     parsed = [parse(html) for html in pages]
-    templates = template_texts(parsed) if len(parsed) >= MIN_AGREEING_PAGES else [set()] * len(parsed)
-    return [content_of(texts, template) for (_, texts), template in zip(parsed, templates)]
-
-
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    waiting = None
-    for batch in batches:
-        batch = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-        number = (batch["host"] != batch["host"].shift()).cumsum()
-        number = number * 10**9 + batch.groupby(number).cumcount() // PAGES_TOGETHER
-        last = number == number.iloc[-1] if len(batch) else number.astype(bool)
-        waiting = batch[last]
-        yield from _extract_groups(batch[~last], number[~last])
-    if waiting is not None and len(waiting):
-        yield from _extract_groups(waiting, pd.Series(0, index=waiting.index))
-
-
-def _extract_groups(rows: pd.DataFrame, number: pd.Series) -> Iterator[pd.DataFrame]:
-    if len(rows):
-        texts = [text for _, group in rows["html"].groupby(number, sort=False) for text in extract_together(group.fillna("").tolist())]
-        yield rows[["page_id", "url"]].assign(text=texts)
+    shapes = [shape(root) for root, _ in parsed]
+    model = max(shapes, key=lambda s: (shapes.count(s), len(str(s))), default=None)
+    known: dict = {}
+    placed, seen = [], set()
+    for (root, texts), own_shape in zip(parsed, shapes):
+        numbers, at = _numbered(root), places(own_shape, model, known)
+        own: dict[int, tuple] = {}
+        for element, text in texts:
+            own[id(element)] = (*own.get(id(element), (at[numbers[id(element)]],)), text)
+        placed.append(own)
+        seen |= {(key, tuple(text for _, text in texts)) for key in own.values()}
+    agreeing = Counter(key for key, _ in seen)
+    total, shared = Counter(), Counter()
+    for key, n in agreeing.items():
+        total[key[0]] += n
+        shared[key[0]] += n if n >= MIN_AGREEING_PAGES else 0
+    fixed = {key for key, n in agreeing.items() if n >= MIN_AGREEING_PAGES and 2 * shared[key[0]] > total[key[0]]}
+    return [content_of(texts, {e for e, key in own.items() if key in fixed}) for (_, texts), own in zip(parsed, placed)]
+
+
+def _template(placed: DataFrame) -> DataFrame:
+    """``place, text`` of the template's texts, learned from all pages of each host."""
+    agreeing = placed.select("place", "text", "whole").distinct().groupBy("place", "text").agg(F.count("*").alias("n"))
+    shared = F.sum(F.when(F.col("n") >= MIN_AGREEING_PAGES, F.col("n")))
+    fixed = agreeing.groupBy("place").agg(shared.alias("shared"), F.sum("n").alias("total")).where("2 * shared > total")
+    return agreeing.where(F.col("n") >= MIN_AGREEING_PAGES).join(fixed, "place", "left_semi").select("place", "text")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -225,11 +293,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Null and empty pages have an empty text; pages with a null or odd address
     count as pages of one unnamed host.  Repeated pages are all returned and
-    count once where a template is learned.  Pages are sorted by host and a
-    hash of their id over all partitions, so a host may have any share of
-    them, and are aligned in groups of ``PAGES_TOGETHER``.
+    count once where a template is learned.  Templates are learned from all
+    pages of a host, however they are partitioned; only hashes of their texts
+    are shuffled for that.
     """
-    order = ["host", "spread"]
-    rows = pages.select("page_id", "url", "html", host_of().alias("host"), F.xxhash64("page_id").alias("spread"))
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("spread")
-    return rows.mapInPandas(_extract, "page_id bigint, url string, text string")
+    rows = pages.select("page_id", "url", "html", F.coalesce(host_of(), F.lit("")).alias("host"))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    columns = "row bigint, page_id bigint, url string, host string, shape string, whole bigint"
+    parsed = stored(
+        rows.mapInPandas(_parse_pages, f"{columns}, elements array<int>, inside array<boolean>, texts array<string>"), "parsed-pages"
+    )
+    shapes = parsed.groupBy("host", "shape").agg(F.count("*").alias("n"))
+    models = stored(shapes.groupBy("host").agg(F.max_by("shape", F.struct("n", F.length("shape"), "shape")).alias("model")), "model-pages")
+    aligned = parsed.select("row", "host", "shape", "whole", "elements", "texts").join(models, "host")
+    aligned = aligned.select("row", "host", "shape", "whole", "elements", "texts", "model")
+    placed = stored(aligned.mapInPandas(_place_texts, "row bigint, element int, place bigint, text bigint, whole bigint"), "placed-texts")
+    template = placed.join(stored(_template(placed), "template-texts"), ["place", "text"], "left_semi")
+    template = stored(template.groupBy("row").agg(F.collect_list("element").alias("template")), "template-elements")
+
+    blocks = F.arrays_zip("elements", "inside", "texts")
+    kept = F.filter(blocks, lambda b: ~F.array_contains(F.coalesce("template", F.array().cast("array<int>")), b["elements"]))
+    found = parsed.join(template, "row", "left").select("page_id", "url", kept.alias("kept"))
+    inside = F.filter("kept", lambda b: b["inside"])
+    chosen = F.when(F.size(inside) > 0, inside).otherwise(F.col("kept"))
+    return found.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["texts"]), "\n").alias("text"))
