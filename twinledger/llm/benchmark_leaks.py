@@ -5,10 +5,12 @@ characters.  If it is cut into one piece more than that, at least one piece is
 untouched wherever the item occurs (the pigeonhole principle).  So all pieces
 are searched for exactly in one pass over a document, and only the places they
 point to are compared with the item, by Myers' bit-parallel edit distance.
+Items too short for an edit must stand there exactly, as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHARS_PER_EDIT = 24
-# Shorter items can't be told from ordinary phrases and aren't searched for.
-MIN_ITEM_CHARS = 24
+# A place between two of these is inside a word; scripts written without spaces have no such places.
+IN_WORD = re.compile(r"[^\W_\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\U00020000-\U0003ffff]{2}")
 # Items are searched for in blocks of about this many characters, each sent to all executors.
 BLOCK_CHARS = 8_000_000
 
@@ -60,6 +62,11 @@ def best_match(item: str, text: str, limit: int) -> tuple[int, int] | None:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether neither end of the span is inside a word."""
+    return not any(at and IN_WORD.match(text, at - 1) for at in (start, end))
+
+
 class Finder:
     """Searches texts for one block of items."""
 
@@ -85,6 +92,8 @@ class Finder:
                 if (number, start) in tried or found.get(number, (1,))[0] == 0:
                     continue
                 tried.add((number, start))
+                if not limit and not whole_words(text, start, start + len(item)):
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     found[number] = (0, start, start + len(item))
                     continue
@@ -101,7 +110,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
-        yield sorted({(r["item_id"], item) for r in rows if len(item := normal(r["text"])) >= MIN_ITEM_CHARS})
+        yield sorted({(r["item_id"], item) for r in rows if (item := normal(r["text"]))})
 
 
 def _search(docs: DataFrame, block: list[tuple[int, str]]) -> DataFrame:
