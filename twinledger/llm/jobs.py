@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from twinledger.llm import (
     benchmark_leaks,
     byte_bpe,
+    collocations,
+    fingerprints,
+    lexical_search,
     main_text,
     near_duplicates,
     quality_classifier,
@@ -78,3 +81,18 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash, and the group of documents that nearly share it."""
+    return fingerprints.fingerprint_groups(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match the words of each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

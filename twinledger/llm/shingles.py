@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 WORDS = 5
@@ -45,3 +47,16 @@ def shingles(words: bytes) -> np.ndarray:
     n = max(1, len(starts) - WORDS + 1)
     first, last = starts[:n], ends[len(ends) - n :]
     return np.unique((sums[last] - sums[first]) * down[first])
+
+
+SLICE = 4_000_000
+
+
+def slices(data: bytes, end: bytes) -> Iterator[bytes]:
+    """``data`` in parts of about ``SLICE`` bytes, each but the last one up to an ``end``."""
+    at = 0
+    while at < len(data):
+        found = data.find(end, at + SLICE)
+        cut = found + len(end) if found >= 0 else len(data)
+        yield data[at:cut]
+        at = cut
