@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ MAX_WORDS = 3
 # A phrase is left to a longer one that has at least this share of its occurrences.
 CONTAINED_PERCENT = 50
 TOP = 2000
+# First rounds of ranking, each over a share of the phrases.
+SHARES = 64
 NO_LANGUAGE = "und"
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -41,7 +44,7 @@ BLOCK_WORDS = 2_000_000
 # A bucket has the phrases of about this much text.
 BUCKET_BYTES = 128_000_000
 
-PACKED = "bucket int, lang string, phrases binary, counts binary"
+PACKED = "bucket int, langs array<string>, phrases array<binary>, counts array<binary>"
 
 
 def words(text: str | None) -> Iterator[list[bytes]]:
@@ -70,7 +73,7 @@ def distinct(numbers: np.ndarray, sizes: int) -> Iterator[tuple[np.ndarray, np.n
 
 
 def _packed(lang: str, numbers: np.ndarray, written: Pieces, hashes: np.ndarray, buckets: int, sizes: int) -> Iterator[tuple]:
-    """Rows of one language's phrases: one for every length and bucket."""
+    """One language's phrases, by length and bucket: ``bucket, lang, phrases, counts``."""
     yield 0, lang, zstandard.compress(b"\n"), squeeze(np.array([np.count_nonzero(numbers)]))
     for phrases, counts in distinct(numbers, sizes):
         place = np.zeros(len(phrases), np.uint64)
@@ -97,9 +100,12 @@ def _pack(buckets: int, sizes: int):
         text = b" ".join([b"", *known, b""]) + b"\n".join([*known, b""])
         length = np.array([0, *map(len, known), *map(len, known)]) + 1
         written = Pieces(np.frombuffer(text, np.uint8), length)
+        rows: dict[int, tuple] = defaultdict(lambda: ([], [], []))
         for lang, parts in found.items():
-            rows = list(_packed(lang, order[np.concatenate(parts)], written, hashes, buckets, sizes))
-            yield pd.DataFrame(rows, columns=["bucket", "lang", "phrases", "counts"])
+            for bucket, *packed in _packed(lang, order[np.concatenate(parts)], written, hashes, buckets, sizes):
+                for values, value in zip(rows[bucket], packed):
+                    values.append(value)
+        yield pd.DataFrame([(bucket, *values) for bucket, values in rows.items()], columns=["bucket", "langs", "phrases", "counts"])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbered: dict[bytes, int] = defaultdict()
@@ -136,15 +142,16 @@ def _add_up(min_count: int):
         return (sums[ends] - sums[starts]) * down[starts] + np.uint64(zlib.crc32(lang.encode()))
 
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
-        counts = [unsqueeze(data).astype(np.int64) for data in group["counts"]]
-        keys = np.concatenate([hashed(lang, zstandard.decompress(data)) for lang, data in zip(group["lang"], group["phrases"])])
+        langs, phrases, counts = (list(chain.from_iterable(group[name])) for name in ("langs", "phrases", "counts"))
+        counts = [unsqueeze(data).astype(np.int64) for data in counts]
+        keys = np.concatenate([hashed(lang, zstandard.decompress(data)) for lang, data in zip(langs, phrases)])
         order = np.argsort(keys)
         first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
         sums = np.add.reduceat(np.concatenate(counts)[order], first)
         open_rows = np.zeros(len(keys), bool)
         open_rows[order] = np.repeat(sums >= min_count, np.diff(np.append(first, len(keys))))
         total: Counter = Counter()
-        for lang, data, n, own in zip(group["lang"], group["phrases"], counts, np.split(open_rows, np.cumsum(list(map(len, counts)))[:-1])):
+        for lang, data, n, own in zip(langs, phrases, counts, np.split(open_rows, np.cumsum(list(map(len, counts)))[:-1])):
             if own.any():
                 lines = zstandard.decompress(data).split(b"\n")
                 for i in np.flatnonzero(own):
@@ -162,7 +169,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").where("text is not null")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
     packed = texts.mapInPandas(_pack(buckets, max_words), PACKED)
     return packed.groupBy("bucket").applyInPandas(_add_up(min_count), "lang string, phrase string, n bigint")
 
@@ -200,7 +207,10 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     own = weakest.join(longer.hint("merge"), ["lang", "phrase"], "left")
     own = own.where(F.col("longer").isNull() | (100 * F.col("longer") < CONTAINED_PERCENT * F.col("a")))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = own.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # In two rounds, so that a language's last round gets rows from a bounded number of shares.
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    shares = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    best = own.withColumn("rank", F.row_number().over(shares)).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
     totals = counts.where("phrase = ''").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
