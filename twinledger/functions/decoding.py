@@ -8,6 +8,8 @@ dropped, and ``strict`` tells whether the body was valid as delivered.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +39,22 @@ def _decode_utf16le(bodies: pd.Series) -> pd.DataFrame:
 def utf16le_body(body: Column) -> Column:
     """``struct<text, strict>`` of a UTF-16LE body (BOM already removed); null stays null."""
     return _decode_utf16le(body)
+
+
+BAD = "\ufffd"
+# Stands for a replacement character that the text itself holds.
+OWN_MARK = "\uffff"
+
+
+@F.pandas_udf(StringType())
+def marked_utf16le(bodies: pd.Series) -> pd.Series:
+    """Text of UTF-16LE bodies with ``BAD`` for every undecodable unit; null stays null."""
+
+    def marked(body: bytes | None) -> str | None:
+        if body is None:
+            return None
+        whole = bytes(body)[: len(body) // 2 * 2].decode("utf-16-le", errors="surrogatepass")
+        text = re.sub("[\ud800-\udfff]", BAD, whole.replace(BAD, OWN_MARK))
+        return text + BAD * (len(body) % 2)
+
+    return bodies.map(marked)

@@ -7,15 +7,20 @@ Derived expressions are Spark SQL text evaluated with ``F.expr``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.amounts import parse_decimal_text
+from twinledger.functions.amounts import amount_value, parse_decimal_text
 from twinledger.functions.text import trim_edges
 
 
+# Holds any amount that people write, also those that totals can't.
+WIDE = "decimal(38,2)"
+
+
 @dataclass(frozen=True)
 class ColumnRule:
     source: str
@@ -75,3 +80,15 @@ def add_derived_columns(df: DataFrame, specs: list[tuple[str, str]]) -> DataFram
     for name, expr in specs:
         out = out.withColumn(name, F.expr(expr))
     return out
+
+
+def equal_as(dtypes: dict[str, str]) -> Callable[[str, Column, Column], Column]:
+    """Equality of texts by the sheet's types: amounts of number columns by value, all else as exact text."""
+
+    def equal(name: str, a: Column, b: Column) -> Column:
+        same = a.eqNullSafe(b)
+        if dtypes.get(name) not in ("int64", "float64"):
+            return same
+        return same | F.coalesce(amount_value(a, default=None, dtype=WIDE) == amount_value(b, default=None, dtype=WIDE), F.lit(False))
+
+    return equal

@@ -38,10 +38,20 @@ def sum_by_key(lines: DataFrame) -> DataFrame:
     )
 
 
+def same_number(lines_key: Column, map_key: Column) -> Column:
+    """Join condition on a personnel number that lets Spark split a number with very many lines.
+
+    The id map is grouped by its number, and Spark only splits joins whose sides
+    are both shuffled for the join itself.  The second key, which is equal
+    whenever the first is, makes it shuffle the small map once more.
+    """
+    return (lines_key == map_key) & (F.length(lines_key) == F.length(map_key))
+
+
 def map_ids(legacy_lines: DataFrame, id_map: DataFrame) -> DataFrame:
     """Legacy lines whose trimmed number is mapped, with ``new_pers_no`` added; others dropped."""
     keys = id_map.select(F.col("legacy_pers_no").alias("_key"), "new_pers_no")
-    return legacy_lines.join(keys, trim_edges(legacy_lines["pers_no"]) == keys["_key"], "inner").drop("_key")
+    return legacy_lines.join(keys, same_number(trim_edges(legacy_lines["pers_no"]), keys["_key"]), "inner").drop("_key")
 
 
 def category_of(catalog: DataFrame, default: str = UNCATEGORIZED) -> DataFrame:

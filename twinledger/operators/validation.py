@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.text import clean_text, trim_edges
 from twinledger.operators.ranking import group_row_number
+from twinledger.operators.totals import same_number
 from twinledger.sources.tables import LEGACY_SYSTEM, NEW_SYSTEM
 
 UNKNOWN_CATEGORY = "UNKNOWN"
@@ -87,12 +88,12 @@ def id_pairs(id_map: DataFrame) -> DataFrame:
 
 def keep_mapped(legacy_lines: DataFrame, new_lines: DataFrame, id_map: DataFrame) -> DataFrame:
     """Lines of persons on their own side of the cleaned map (semi joins; lines never multiply)."""
-    legacy_keys = id_map.select(F.col("legacy_pers_no").alias("pers_no")).distinct()
-    new_keys = id_map.select(F.col("new_pers_no").alias("pers_no")).distinct()
+    legacy_keys = id_map.select(F.col("legacy_pers_no").alias("_key")).distinct()
+    new_keys = id_map.select(F.col("new_pers_no").alias("_key")).distinct()
 
     def side(lines: DataFrame, keys: DataFrame, system: str) -> DataFrame:
         trimmed = lines.select(F.lit(system).alias("system"), "file_name", "line_no", trim_edges("pers_no").alias("pers_no"))
-        return trimmed.join(keys, "pers_no", "left_semi").select("system", "file_name", "line_no", "pers_no")
+        return trimmed.join(keys, same_number(trimmed["pers_no"], keys["_key"]), "left_semi").select("system", "file_name", "line_no", "pers_no")
 
     return side(legacy_lines, legacy_keys, LEGACY_SYSTEM).unionByName(side(new_lines, new_keys, NEW_SYSTEM))
 
@@ -104,10 +105,10 @@ def stacked_lines(
     pairs = id_pairs(id_map)
     empty = is_empty(catalog)
     legacy = canonical_lines(legacy_lines, LEGACY_SYSTEM).join(
-        pairs, F.col("entity_id") == F.col("legacy_id"), "inner"
+        pairs, same_number(F.col("entity_id"), F.col("legacy_id")), "inner"
     ).withColumn("sys_order", F.lit(1))
     new = canonical_lines(new_lines, NEW_SYSTEM).join(
-        pairs, F.col("entity_id") == F.col("new_id"), "inner"
+        pairs, same_number(F.col("entity_id"), F.col("new_id")), "inner"
     ).withColumn("sys_order", F.lit(2))
     both = legacy.unionByName(new)
     return validate(both, catalog, empty)

@@ -31,6 +31,7 @@ DEFAULT_RUN = {
     "primary_keys": ["pers_no", "for_period", "wage_type"],
     "value_columns": ["wage_type_text", "amount"],
     "mapping_version": "1",
+    "delimiter": X.TAB,
 }
 
 
@@ -220,7 +221,7 @@ def run_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         F.lit(settings["created_at"]).cast("timestamp").alias("created_at"),
         F.array(*[F.lit(k) for k in settings["primary_keys"]]).cast("array<string>").alias("primary_keys"),
         F.array(*[F.lit(v) for v in settings["value_columns"]]).cast("array<string>").alias("value_columns"),
-        F.lit(X.TAB).alias("delimiter"),
+        F.lit(settings["delimiter"]).alias("delimiter"),
         F.lit(settings["mapping_version"]).alias("mapping_version"),
         F.lit(mapping_rows).cast("bigint").alias("mapping_rows"),
         "files",

@@ -8,10 +8,13 @@ a line may have and, for label-based readers, where each field is.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.decoding import utf16le_body
+from twinledger.functions.amounts import amount_value
+from twinledger.functions.decoding import BAD, OWN_MARK, marked_utf16le, utf16le_body
 from twinledger.functions.text import blank, clean_text, trim_edges
 
 UTF16LE = "utf-16le"
@@ -92,6 +95,14 @@ def decoded_text(content: Column) -> Column:
     return decoded(content)["text"]
 
 
+def marked_text(content: Column) -> Column:
+    """Text of a file with ``BAD`` wherever bytes can't be decoded, in the line that they stand in."""
+    raw = F.replace(content.cast("string"), F.lit(BAD), F.lit(OWN_MARK))
+    text = F.when(starts_with_utf16_bom(content), marked_utf16le(utf16_body(content))).otherwise(F.make_valid_utf8(raw))
+    # Without the bad bytes between them, these two end a line together.
+    return F.regexp_replace(text, f"\r({BAD}+)\n", "$1\r\n")
+
+
 def file_lines(files: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """``file_name, lines`` (array of the file's lines) plus ``extra`` columns; splits at CRLF or LF."""
     keep = [c for c in (extra or []) if c != "file_name"]
@@ -181,18 +192,23 @@ def label_position(header: Column, label: str) -> Column:
 
 
 def scan_by_labels(
-    files: DataFrame, labels: dict[str, str], extra: list[str] | None = None, drop_header_lines: bool = True
+    files: DataFrame,
+    labels: dict[str, str],
+    extra: list[str] | None = None,
+    drop_header_lines: bool = True,
+    delimiter: str = TAB,
 ) -> DataFrame:
     """Headed files read by header label: each ``label -> column`` located per file.
 
     The header rules of :func:`scan_headed` apply; with ``drop_header_lines``
     lines equal to the header are dropped too.  A label missing from a file
-    gives null.
+    gives null.  ``delimiter`` is plain text of any length.
     """
     keep = ["file_name", *(extra or [])]
+    separator = re.escape(delimiter)
     lined = file_lines(files, keep)
     header_line = F.get(F.col("lines"), 0)
-    header = F.split(header_line, TAB, -1)
+    header = F.split(header_line, separator, -1)
     located = lined.select(
         *keep,
         "lines",
@@ -205,7 +221,7 @@ def scan_by_labels(
     kept = rows.where((F.col("line_no") > 1) & ~blank("line"))
     if drop_header_lines:
         kept = kept.where(F.col("line") != F.col("header_line"))
-    fields = F.split(F.col("line"), TAB, -1)
+    fields = F.split(F.col("line"), separator, -1)
     parsed = kept.select(*keep, "line_no", *at_cols, "n_header", fields.alias("f")).where(
         F.size("f") <= F.col("n_header")
     )
@@ -228,6 +244,41 @@ def first_deliveries(files: DataFrame) -> DataFrame:
     return files.join(names, "file_name", "left_semi")
 
 
+def load_audit(files: DataFrame) -> DataFrame:
+    """Per text file what became of every physical line: each is counted under the first rule that fits.
+
+    The header line, lines of white space, repeated headers, lines with more
+    fields than the header, and kept lines add up to ``physical_lines``.
+    ``repaired_lines`` lost undecodable bytes; ``unread_amounts`` are kept lines
+    whose amount is neither blank nor a number that totals can hold.
+    """
+    lines = F.split(marked_text(F.col("content")), LINE_BREAK, -1)
+    ended = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    clean = lambda line: F.translate(line, BAD, "")
+    header = F.split(clean(F.get(F.col("lines"), 0)), TAB, -1)
+    headed = text_files(files).select("file_name", "source_system", ended.alias("lines")).select(
+        "file_name", "source_system", F.size(header).alias("n_header"), label_position(header, "Amount").alias("at"),
+        clean(F.get(F.col("lines"), 0)).alias("header"), F.posexplode_outer("lines").alias("pos", "marked"),
+    )
+    fields = F.split(F.col("line"), TAB, -1)
+    fate = (
+        F.when(F.col("pos") == 0, "header_lines").when(blank("line"), "blank_lines").when(F.col("line") == F.col("header"), "repeated_headers")
+        .when(F.size(fields) > F.col("n_header"), "long_lines").otherwise("kept_lines")
+    )
+    amount = F.get(fields, F.col("at"))
+    judged = headed.withColumn("line", clean(F.col("marked"))).select(
+        "file_name", "source_system", "pos", F.when(F.col("pos").isNotNull(), fate).alias("fate"),
+        F.contains("marked", F.lit(BAD)).alias("repaired"), (~blank(amount) & amount_value(amount, default=None).isNull()).alias("unread"),
+    )
+    fates = ["header_lines", "blank_lines", "repeated_headers", "long_lines", "kept_lines"]
+    return judged.groupBy("file_name", "source_system").agg(
+        F.count("pos").alias("physical_lines"),
+        *[F.count_if(F.col("fate") == name).alias(name) for name in fates],
+        F.count_if("repaired").alias("repaired_lines"),
+        F.count_if((F.col("fate") == "kept_lines") & F.col("unread")).alias("unread_amounts"),
+    )
+
+
 # A parsed dataset document: column order in the metadata, records as label -> text.
 JSON_DOCUMENT_SCHEMA = "metadata struct<columns: array<string>>, data array<map<string,string>>"
 
