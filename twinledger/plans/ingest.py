@@ -165,10 +165,14 @@ def combine_export_files(spark: SparkSession, tables_dir: str, out_dir: str | No
 RAW_LABELS = {"Pers.No.": "pers_no", "WT": "wage_type", "Amount": "amount"}
 
 
+def raw_files(files: DataFrame) -> DataFrame:
+    """Text files of both systems, each content once."""
+    return X.first_deliveries(X.text_files(files).where(F.col("source_system").isin("legacy", "new")))
+
+
 def raw_lines(files: DataFrame) -> DataFrame:
     """Key fields of every line of first-delivered legacy and new text files, by header label."""
-    txt = X.first_deliveries(X.text_files(files).where(F.col("source_system").isin("legacy", "new")))
-    return X.scan_by_labels(txt, RAW_LABELS, extra=["source_system"])
+    return X.scan_by_labels(raw_files(files), RAW_LABELS, extra=["source_system"])
 
 
 def raw_exports_to_totals(
@@ -179,12 +183,14 @@ def raw_exports_to_totals(
     Files with identical bytes count once; per-file line counts are recorded
     beside the result, which is stored partitioned by status.
     """
-    lines = raw_lines(_files(spark, tables_dir)).persist()
+    files = _files(spark, tables_dir)
+    lines = raw_lines(files).persist()
     try:
         out_dir = out_dir or fresh_output_dir(spark, "raw_exports_to_totals")
-        lines.groupBy("source_system", "file_name").agg(F.count(F.lit(1)).alias("rows")).write.mode(
-            "errorifexists"
-        ).parquet(f"{out_dir}/{run_id}/file_rows")
+        counted = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+        counted = raw_files(files).select("source_system", "file_name").join(counted, "file_name", "left")
+        counted = counted.select("source_system", "file_name", F.coalesce("rows", F.lit(0)).alias("rows"))
+        counted.write.mode("errorifexists").parquet(f"{out_dir}/{run_id}/file_rows")
         legacy = lines.where(F.col("source_system") == "legacy")
         new = lines.where(F.col("source_system") == "new")
         id_map = lookups.clean_id_map(read_table(spark, tables_dir, PERS_MAP))

@@ -53,13 +53,13 @@ def store_reconciliation(totals: DataFrame, out_dir: str, run_id: str = "default
     run_root = f"{out_dir.rstrip('/')}/{run_id}"
     publish_table(totals, f"{run_root}/totals", partition_by=["status"], sort_within=["ecp_id", "wage_type"])
     # The summary is computed from the stored rows, not by running the plan again.
-    stored = read_published(totals.sparkSession, f"{run_root}/totals")
+    stored = read_published(totals.sparkSession, f"{run_root}/totals", RESULT_SCHEMA)
     publish_table(T.reconcile_summary(stored).coalesce(1), f"{run_root}/summary")
     return run_root
 
 
 def read_stored_totals(spark: SparkSession, run_root: str) -> DataFrame:
-    stored = read_published(spark, f"{run_root}/totals")
+    stored = read_published(spark, f"{run_root}/totals", RESULT_SCHEMA)
     return stored.select(*T.RESULT_COLUMNS)
 
 
@@ -125,7 +125,7 @@ def write_results(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     publish_table(
         compute_totals(spark, tables_dir), root, partition_by=["status"], sort_within=["ecp_id", "wage_type"]
     )
-    return read_published(spark, root).select(*T.RESULT_COLUMNS)
+    return read_published(spark, root, RESULT_SCHEMA).select(*T.RESULT_COLUMNS)
 
 
 def write_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -211,5 +211,5 @@ def derived_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         "wage_type",
         "amount_A",
         "amount_B",
-        *[F.col(name).cast(casts.get(name, "string")).alias(name) for name, _ in specs],
+        *[F.col(name).cast(casts[name]) if name in casts else F.col(name) for name, _ in specs],
     )

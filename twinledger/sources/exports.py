@@ -128,8 +128,8 @@ def explode_lines(lined: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def scan_headed(files: DataFrame, names: list[str]) -> DataFrame:
-    """Headed tab-separated files by header position, values untrimmed.
+def scan_headed(files: DataFrame, names: list[str], delimiter: str = TAB) -> DataFrame:
+    """Headed delimited files by header position, values untrimmed.
 
     Line 1 is the header; blank lines and lines with more fields than the
     header are skipped; shorter lines are padded with null.  A header line
@@ -138,20 +138,20 @@ def scan_headed(files: DataFrame, names: list[str]) -> DataFrame:
     lined = file_lines(files).select(
         "file_name",
         "lines",
-        F.size(F.split(F.get(F.col("lines"), 0), TAB, -1)).alias("n_header"),
+        F.size(F.split(F.get(F.col("lines"), 0), re.escape(delimiter), -1)).alias("n_header"),
     )
     rows = explode_lines(lined, ["file_name", "n_header"]).where((F.col("line_no") > 1) & ~blank("line"))
-    fields = F.split(F.col("line"), TAB, -1)
+    fields = F.split(F.col("line"), re.escape(delimiter), -1)
     parsed = rows.select("file_name", "line_no", "n_header", fields.alias("f")).where(F.size("f") <= F.col("n_header"))
     return parsed.select(
         "file_name", "line_no", *[F.get(F.col("f"), i).alias(name) for i, name in enumerate(names)]
     )
 
 
-def scan_delimited(files: DataFrame) -> DataFrame:
+def scan_delimited(files: DataFrame, delimiter: str = TAB) -> DataFrame:
     """New-system UTF-8 text files (no FF FE mark) as all-text rows with file and line position."""
     utf8 = text_files(files, "new").where(~starts_with_utf16_bom(F.col("content")))
-    return scan_headed(utf8, NEW_COLUMNS)
+    return scan_headed(utf8, NEW_COLUMNS, delimiter)
 
 
 def scan_utf16(files: DataFrame) -> DataFrame:
