@@ -37,7 +37,7 @@ def test_every_file_of_a_batch_has_columns_and_types_of_its_own(spark, tmp_path)
     assert rows["repeated.txt", 1, "Amount"] == ("STRING", "1")
     assert rows["repeated.txt", 1, "Amount#2"] == ("STRING", "2")
     assert rows["repeated.txt", 1, "#3"] == ("STRING", "x")
-    assert rows["repeated.txt", 2, "Rate"] == ("DOUBLE", "2")
+    assert rows["repeated.txt", 2, "Rate"] == ("DOUBLE", "2.0")
     assert {label for name, _, label in rows if name == "names.txt"} == {"#1", "#2", "#3"}
     assert rows["plain.txt", 1, "WT"] == ("STRING", "007") and rows["plain.txt", 1, "Hours"] == ("BIGINT", "1200")
     assert rows["plain.txt", 3, "Hours"] == (None, None)
