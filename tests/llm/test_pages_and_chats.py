@@ -2,6 +2,9 @@
 
 import hashlib
 import os
+import random
+
+import pytest
 
 from twinledger.llm import main_text, url_filter
 from twinledger.llm.byte_bpe import read_ranks
@@ -101,3 +104,37 @@ def test_conversations_read_back_as_they_were(spark, odd_dir):
         assert row["n_turns"] == len(said)
         assert row["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest()
         assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+ARTICLE = "<article><h1>Title</h1><p>What the page is about.</p></article>"
+
+
+@pytest.mark.parametrize("html", [
+    f"<script>for(var i=0;i<n;i++){{f(i)}}</script>{ARTICLE}",
+    f"<script>var a='<!--';</script>{ARTICLE}",
+    f"<style>a > b {{}} /* <x */</style >{ARTICLE}",
+    f"<div class='content has-sidebar'>{ARTICLE}<div class='sidebar'>Links</div></div>",
+    ARTICLE.replace("<article>", "<article class='post comments-open'>"),
+    f"<main><div id='login-wall'>{ARTICLE}</div></main><p>Imprint</p>",
+    f"{ARTICLE}<section class='comments'><article>First!</article></section>",
+    f"<div class='related'><article>Another page</article></div>{ARTICLE}",
+    "<div><p>" * 900 + ARTICLE + "</p></div>" * 900 + "<nav>Menu</nav>",
+])
+def test_articles_are_found_whatever_stands_around_them(html):
+    assert main_text.extract_together([html]) == ["Title\nWhat the page is about."]
+
+
+def test_templates_without_telling_names_are_left_out(spark):
+    """Plain elements only: just the comparison with other pages of the host tells text from template."""
+    chance = random.Random(4)
+    story = lambda: " ".join(chance.choices(["river", "stone", "early", "light", "road", "seven", "of", "the"], k=12))
+    rows, expected = [], {}
+    for host in range(4):
+        for page in range(15):
+            blocks = [story() for _ in range(chance.randrange(1, 5))]
+            body = "".join(f"<p>{block}</p>" for block in blocks)
+            html = f"<div><div>Host {host} daily</div><div>Start | Sport | Local</div></div><div>{body}</div><table><tr><td>Call us on {host}</td></tr></table>"
+            rows.append((len(rows), f"http://host{host}.example/{page}", html))
+            expected[len(expected)] = "\n".join(blocks)
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(7))
+    assert {r.page_id: r.text for r in found.collect()} == expected

@@ -70,3 +70,12 @@ def test_suffixes_are_sorted():
         order, _ = suffixes.sorted_suffixes(np.frombuffer(text, np.uint8))
         starts = [text[i : i + 50] for i in order]
         assert sorted(order.tolist()) == list(range(n)) and starts == sorted(starts)
+
+
+def test_texts_that_share_nothing_stay_whole(spark):
+    chance = random.Random(11)
+    texts = ["".join(chance.choices("abcdefghij ", k=300)) for _ in range(3)]
+    for rows in (texts[:1], texts, []):
+        docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+        found = repeated_passages.without_repeated_passages(docs).collect()
+        assert sorted((r.doc_id, r.n_removed, r.n_spans, r.kept.decode()) for r in found) == [(i, 0, 0, text) for i, text in enumerate(rows)]

@@ -10,18 +10,20 @@ it) has the same ids wherever it occurs.
    once.  A word that is in every text arrives once per block, not once per use.
 3. The ids return to their blocks, where the positions put them in order.
 
-Words, positions and ids travel packed, many to a row, so both shuffles
+Words, positions and ids travel packed, many to a row.  Positions are made only
+for the second shuffle, by cutting the texts once more, so both shuffles
 together are smaller than the texts.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,22 +31,21 @@ import pandas as pd
 import pyarrow as pa
 import tiktoken
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.llm.packing import Pieces, squeeze, unsqueeze
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as the split pattern has it: Python's also counts four control characters.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 # A block ends with the document that reaches this many characters.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 12_000_000
 # Encoded words that a task remembers before it starts afresh.
 KNOWN_WORDS = 500_000
-# Positions put in order at a time.
-POSITIONS = 1_000_000
 
-PACKED = "bucket int, block bigint, part int, numbers binary, data binary, doc_ids array<string>, n_words array<bigint>"
+PACKED = "bucket int, block bigint, part int, numbers binary, data binary, doc_ids array<string>, n_words array<bigint>, n_distinct bigint"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -58,16 +59,6 @@ def packed(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
 
-def _squeeze(numbers: np.ndarray) -> bytes:
-    """Compressed 32-bit numbers: all lowest bytes first, all highest, mostly zeros, last."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def _unsqueeze(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
 def _in_turns(lengths: list[int]) -> np.ndarray:
     """Places in lists put end to end, in the order of taking the next element of every list in turn."""
     lengths = np.array(lengths, dtype=np.int64)
@@ -75,23 +66,6 @@ def _in_turns(lengths: list[int]) -> np.ndarray:
     return np.lexsort([which, np.arange(len(which)) - np.repeat(np.cumsum(lengths) - lengths, lengths)])
 
 
-class Pieces:
-    """Sequences of different sizes, held end to end, to be strung together by their numbers."""
-
-    def __init__(self, values: np.ndarray, sizes: np.ndarray):
-        self.values, self.sizes = values, sizes.astype(np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def strung(self, numbers: np.ndarray) -> bytes:
-        whole = []
-        for at in range(0, len(numbers), POSITIONS):
-            some = numbers[at : at + POSITIONS]
-            sizes = self.sizes[some]
-            shifts = self.starts[some] - (np.cumsum(sizes) - sizes)
-            whole.append(self.values[np.arange(sizes.sum()) + np.repeat(shifts, sizes)].tobytes())
-        return b"".join(whole)
-
-
 def _blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple[list[str | None], list[str]]]:
     doc_ids, texts, size = [], [], 0
     for batch in batches:
@@ -106,38 +80,56 @@ def _blocks(batches: Iterator[pd.DataFrame], block_chars: int) -> Iterator[tuple
         yield doc_ids, texts
 
 
-def _split(buckets: int, block_chars: int):
-    """Per block one row with the positions (part -1) and one per bucket of its distinct words (parts from 0)."""
+def _name(doc_ids: list[str | None], texts: list[str]) -> int:
+    """A number that follows from the block's contents, so both readings of it agree."""
+    name = hashlib.blake2b(json.dumps([doc_ids, list(map(len, texts))]).encode(), digest_size=8)
+    for text in texts:
+        name.update(text.encode())
+    return int.from_bytes(name.digest(), "little", signed=True)
+
+
+def _split(buckets: int, block_chars: int, positions: bool):
+    """Of every block either the ``positions`` (one row, part -1), or its distinct words (a row per bucket, parts from 0)."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task = TaskContext.get().partitionId() << 32
-        for block, (doc_ids, texts) in enumerate(_blocks(batches, block_chars), task):
+        for doc_ids, texts in _blocks(batches, block_chars):
+            block = _name(doc_ids, texts)
             seen: dict[str, int] = defaultdict()
             seen.default_factory = seen.__len__
-            found = [np.fromiter(map(seen.__getitem__, WORD.findall(text)), np.uint32) for text in texts]
+            found = []
+            for text in texts:
+                numbers = map(seen.__getitem__, WORD.findall(text))
+                found.append(np.fromiter(numbers, np.uint32) if positions else deque(numbers, 0))
             by_bucket: dict[int, list[str]] = defaultdict(list)
             for word in seen:
                 by_bucket[zlib.crc32(word.encode()) % buckets].append(word)
             parts = sorted(by_bucket.items())
-            # Numbers follow from the buckets' lists, and words that come early, mostly frequent ones, get small numbers.
-            number = np.empty(len(seen), np.uint32)
-            places = np.fromiter((seen[word] for _, words in parts for word in words), np.int64)
-            number[places[_in_turns([len(words) for _, words in parts])]] = np.arange(len(seen))
-            rows = [(block % buckets, block, -1, _squeeze(number[np.concatenate(found)]), None, doc_ids, [len(f) for f in found])]
-            rows += [(bucket, block, bucket, None, zstandard.compress(json.dumps(words, ensure_ascii=False).encode()), None, None) for bucket, words in parts]
-            yield pd.DataFrame(rows, columns=["bucket", "block", "part", "numbers", "data", "doc_ids", "n_words"])
+            if positions:
+                # Numbers follow from the buckets' lists, and words that come early, mostly frequent ones, get small numbers.
+                number = np.empty(len(seen), np.uint32)
+                places = np.fromiter((seen[word] for _, words in parts for word in words), np.int64)
+                number[places[_in_turns([len(words) for _, words in parts])]] = np.arange(len(seen))
+                rows = [(0, block, -1, squeeze(number[np.concatenate(found)]), None, doc_ids, [len(f) for f in found], len(seen))]
+            else:
+                rows = [(bucket, block, bucket, None, zstandard.compress(json.dumps(words, ensure_ascii=False).encode()), None, None, None) for bucket, words in parts]
+            yield pd.DataFrame(rows, columns=["bucket", "block", "part", "numbers", "data", "doc_ids", "n_words", "n_distinct"])
 
     return split
 
 
 def _assemble(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("part")
+    # Blocks with the same contents have one name.
+    copies = np.count_nonzero(group["part"] == -1)
+    group = group.sort_values("part").drop_duplicates("part")
     positions, words = group.iloc[0], group.iloc[1:]
-    none, sizes = np.zeros(0, np.uint32), list(map(_unsqueeze, words["numbers"]))
-    ids = Pieces(np.concatenate([none, *map(_unsqueeze, words["data"])]), np.concatenate([none, *sizes]))
+    none, sizes = np.zeros(0, np.uint32), list(map(unsqueeze, words["numbers"]))
+    ids = Pieces(np.concatenate([none, *map(unsqueeze, words["data"])]), np.concatenate([none, *sizes]))
+    if positions["part"] != -1 or len(ids.sizes) != positions["n_distinct"]:
+        raise RuntimeError("the documents came in another order when they were read again; store them first")
     order, ends = _in_turns(list(map(len, sizes))), np.cumsum(positions["n_words"])
-    whole = [ids.strung(order[numbers]) for numbers in np.split(_unsqueeze(positions["numbers"]), ends[:-1])]
-    return pd.DataFrame({"doc_id": positions["doc_ids"], "n_tokens": [len(w) // 4 for w in whole], "token_ids": whole})
+    whole = [ids.strung(order[numbers]) for numbers in np.split(unsqueeze(positions["numbers"]), ends[:-1])]
+    encoded = pd.DataFrame({"doc_id": positions["doc_ids"], "n_tokens": [len(w) // 4 for w in whole], "token_ids": whole})
+    return pd.concat([encoded] * copies)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -146,7 +138,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = BLOCK_CH
     The ids equal those of encoding each text as a whole without special
     tokens.  Null and empty texts have none.  Repeated documents are encoded
     alike; extra columns of ``docs`` don't matter.  ``docs`` should come from
-    storage: a task that is repeated has to meet its rows in the same order.
+    storage: it is read twice, and must come in the same order each time.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
@@ -154,21 +146,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = BLOCK_CH
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, known = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={}), {}
         for batch in batches:
-            for at in np.flatnonzero(batch["part"] >= 0):
+            for at in batch.index:
                 words = json.loads(zstandard.decompress(batch.at[at, "data"]))
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 known.update((word, encoder.encode_ordinary(word)) for word in words if word not in known)
                 ids = [known[word] for word in words]
-                batch.at[at, "numbers"] = _squeeze(np.array([len(i) for i in ids]))
-                batch.at[at, "data"] = _squeeze(np.array([token for i in ids for token in i]))
+                batch.at[at, "numbers"] = squeeze(np.array([len(i) for i in ids]))
+                batch.at[at, "data"] = squeeze(np.array([token for i in ids for token in i]))
             yield batch
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    words = texts.mapInPandas(_split(buckets, block_chars), PACKED).repartition("bucket")
-    blocks = words.mapInPandas(encode_words, PACKED).groupBy("block")
-    encoded = blocks.applyInPandas(_assemble, "doc_id string, n_tokens bigint, token_ids binary")
+    words = texts.mapInPandas(_split(buckets, block_chars, positions=False), PACKED).repartition("bucket").mapInPandas(encode_words, PACKED)
+    positions = texts.mapInPandas(_split(buckets, block_chars, positions=True), PACKED)
+    encoded = words.unionByName(positions).groupBy("block").applyInPandas(_assemble, "doc_id string, n_tokens bigint, token_ids binary")
     return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 

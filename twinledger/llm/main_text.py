@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 from html import unescape
 
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from twinledger.llm.storage import stored
 from twinledger.llm.url_filter import host_of
 
+# Deeper elements don't tell templates apart, and pages may nest without end.
+MAX_DEPTH = 100
 # How many different pages must agree before a text counts as template.
 MIN_AGREEING_PAGES = 8
 
@@ -53,27 +56,42 @@ CONTENT = {"article", "main"}
 class Element:
     """A block-level element.  Neighbours of the same kind are one element with several texts."""
 
-    __slots__ = ("label", "children", "parent", "aside", "content", "shape")
+    __slots__ = ("label", "children", "parent", "depth", "aside", "content", "named", "shape")
 
     def __init__(self, label: str, parent: Element | None, aside: bool, content: bool):
         self.label, self.parent, self.aside, self.content = label, parent, aside, content
+        self.depth = parent.depth + 1 if parent else 0
+        # Where the tags stand that set this element aside by their names alone.
+        self.named: tuple[int, ...] = ()
         self.children: list[Element] = []
         self.shape = None
 
 
 def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.aside or (tag in ASIDE and not (tag == "header" and parent.content)):
-        return True
-    if not attributes or tag in WHOLE:
-        return False
-    return bool(HIDDEN.search(attributes)) or any(BOILERPLATE_NAMES.search(names.strip("\"'")) for names in NAMES.findall(attributes))
+    return bool((tag in ASIDE and not (tag == "header" and parent.content)) or (tag not in WHOLE and HIDDEN.search(attributes)))
 
 
-def parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
-    """The page's element tree, and its texts in page order with their elements."""
+def _is_named_aside(tag: str, attributes: str) -> bool:
+    return tag not in WHOLE and any(BOILERPLATE_NAMES.search(names.strip("\"'")) for names in NAMES.findall(attributes))
+
+
+@cache
+def _end_of(tag: str) -> re.Pattern:
+    return re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.IGNORECASE)
+
+
+def parse(html: str, trusted: frozenset[int] = frozenset()) -> tuple[Element, list[tuple[Element, str]]]:
+    """The page's element tree, and its texts in page order with their elements.
+
+    Names don't count against the tags at the places ``trusted``.  If names set
+    aside all that a page has in its article, it is read again without those
+    names.  Elements below ``MAX_DEPTH`` others are part of the last of them.
+    """
     root = at = Element("", None, False, False)
     texts: list[tuple[Element, str]] = []
     line: list[str] = []
+    too_deep: list[str] = []
+    doubtful: set[int] = set()
     position = 0
 
     def end_block() -> None:
@@ -82,13 +100,7 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
             texts.append((at, text))
         line.clear()
 
-    skip_to = None
-    for found in TAG.finditer(html):
-        if skip_to:
-            if not (found[1] and found[2].lower() == skip_to):
-                continue
-            skip_to, position = None, found.end()
-            continue
+    while found := TAG.search(html, position):
         line.append(html[position : found.start()])
         position = found.end()
         if not found[2]:
@@ -100,29 +112,47 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
             continue
         if found[1]:
             end_block()
+            if tag in too_deep:
+                while too_deep.pop() != tag:
+                    pass
+                continue
             up = at
             while up.parent and up.label.partition(".")[0] != tag:
                 up = up.parent
-            at = up.parent if up.parent else at
+            if up.parent:
+                at = up.parent
+                too_deep.clear()
             continue
         if tag in UNSEEN:
             if not found[3].endswith("/"):
-                skip_to = tag
+                # What is inside needn't be markup, so nothing but the end tag is looked for.
+                end = _end_of(tag).search(html, position)
+                position = end.end() if end else len(html)
             continue
         end_block()
-        for ended in (ENDS.get(tag, {"p"}),):
+        if not too_deep:
+            ended = ENDS.get(tag, {"p"})
             while at.parent and at.label.partition(".")[0] in ended:
                 at = at.parent
         if tag in VOID:
             continue
-        aside = _is_aside(tag, found[3], at)
+        if at.depth >= MAX_DEPTH:
+            too_deep.append(tag)
+            continue
+        by_tag = _is_aside(tag, found[3], at)
+        named = at.named + ((found.start(),) if found.start() not in trusted and _is_named_aside(tag, found[3]) else ())
+        if tag in CONTENT and named and not by_tag:
+            doubtful.update(named)
+        aside = at.aside or by_tag or bool(named)
         label = f"{tag}.aside" if aside else tag
         if not (at.children and at.children[-1].label == label):
             at.children.append(Element(label, at, aside, at.content or tag in CONTENT))
         at = at.children[-1]
-    if not skip_to:
-        line.append(html[position:])
+        at.named = named
+    line.append(html[position:])
     end_block()
+    if doubtful and not any(element.content and not element.aside for element, _ in texts):
+        return parse(html, trusted | doubtful)
     return root, texts
 
 

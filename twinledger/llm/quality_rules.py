@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm.storage import stored
-from twinledger.llm.text_statistics import with_text_statistics
+from twinledger.llm.text_statistics import COUNTS, with_text_statistics
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -92,6 +92,15 @@ def _moments(rows: DataFrame) -> DataFrame:
 POOLED = ""
 
 
+# A table with a row for each group is sent to all executors up to this many groups (about 20 MB).
+MAX_SENT_GROUPS = 50_000
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, key: str = "group", how: str = "inner") -> DataFrame:
+    """``rows`` with what a checkpointed table knows of their groups; few groups leave the rows where they are."""
+    return rows.join(F.broadcast(groups) if groups.count() <= MAX_SENT_GROUPS else groups, key, how)
+
+
 def group_estimates(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates per ``group``: ``group, n, m, c`` (rows, centre, covariance).
 
@@ -103,7 +112,7 @@ def group_estimates(rows: DataFrame) -> DataFrame:
     # Start from medians and median deviations: as many as half of the rows can't move them far.
     centre = both.groupBy("group").agg(F.array(*[F.percentile_approx(f, 0.5, 1000) for f in FEATURES]).alias("m")).checkpoint()
     spread = (
-        both.join(centre, "group")
+        _with_group(both, centre)
         .groupBy("group")
         .agg(*[F.percentile_approx(F.abs(F.col(f) - F.col("m")[i]), 0.5, 1000).alias(f"_{f}") for i, f in enumerate(FEATURES)])
     )
@@ -112,9 +121,9 @@ def group_estimates(rows: DataFrame) -> DataFrame:
     estimates = centre.join(spread, "group").select("group", "m", F.array(*diagonal).alias("c"))
     for _ in range(CONCENTRATION_STEPS):
         params = whitening(estimates).checkpoint()
-        placed = both.join(params, "group").select("group", *FEATURES, distance().alias("_d"))
+        placed = _with_group(both, params).select("group", *FEATURES, distance().alias("_d"))
         limits = placed.groupBy("group").agg(F.percentile_approx("_d", CENTRAL_SHARE, 1000).alias("_limit")).checkpoint()
-        estimates = _moments(placed.join(limits, "group").where("_d <= _limit"))
+        estimates = _moments(_with_group(placed, limits).where("_d <= _limit"))
     return estimates
 
 
@@ -140,18 +149,24 @@ def with_quality_verdict(docs: DataFrame) -> DataFrame:
     distance from the document's language and source (a null one is a group of
     its own), null where the limits have failed already.  ``kept``: neither
     rule rejects.  Repeated rows are judged alike; an empty table gives an
-    empty result.
+    empty result.  A column of ``docs`` that has the name of a new one is replaced.
     """
-    measured = with_text_statistics(docs)
-    own = F.concat_ws("\u0001", F.lit("group"), *[F.coalesce(F.col(c).cast("string"), F.lit("\u0002")) for c in ("lang", "source")])
+    # Columns that the result doesn't have are kept apart, under names that can't clash.
+    taken = {*COUNTS, "base_failed", "distance", "kept", "text"}
+    others = [c for c in docs.columns if c not in taken]
+    carried = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in others]).alias("_row"))
+    own = [F.coalesce(F.col(f"_row.{c}").cast("string"), F.lit("\u0002")) for c in ("lang", "source")]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    measured = stored(measured.withColumn("base_failed", failed).withColumn("_group", own), "text-statistics")
+    measured = with_text_statistics(carried).withColumn("base_failed", failed)
+    measured = stored(measured.withColumn("_group", F.concat_ws("\u0001", F.lit("group"), *own)), "text-statistics")
     rows = measured.where(~F.col("base_failed")).select(F.col("_group").alias("group"), *_features())
     limits = whitening(blended(group_estimates(rows))).select(F.col("group").alias("_group"), "m", "w").checkpoint()
-    placed = measured.select("*", *_features()).join(limits, "_group", "left")
+    placed = _with_group(measured.select("*", *_features()), limits, "_group", "left")
     away = F.when(~F.col("base_failed"), F.sqrt(distance()))
     return placed.withColumn("distance", away).select(
-        *[c for c in measured.columns if c != "_group"],
+        *[F.col("_row").getField(c).alias(c) for c in others],
+        *COUNTS,
+        "base_failed",
         "distance",
         (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"),
     )

@@ -99,9 +99,11 @@ PLACE = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
 def _places(rows: np.ndarray, anchors: np.ndarray | None = None) -> pd.DataFrame:
     """One row per document with its places; ``anchors`` tell which are still to be compared."""
+    if not len(rows):
+        return pd.DataFrame(columns=["doc_id", "starts", "sizes", "anchors"], dtype=object)
     rows = rows[order := np.argsort(rows["doc"], kind="stable")]
-    first = np.flatnonzero(np.append(True, rows["doc"][1:] != rows["doc"][:-1])[: len(rows)])
-    part = lambda values: np.split(values, first[1:]) if len(rows) else []
+    first = np.flatnonzero(np.append(True, rows["doc"][1:] != rows["doc"][:-1]))
+    part = lambda values: np.split(values, first[1:])
     to_compare = part(anchors[order]) if anchors is not None else [None] * len(first)
     return pd.DataFrame(
         {"doc_id": rows["doc"][first], "starts": part(rows["start"].astype("int64")), "sizes": part(rows["size"].astype("int64")), "anchors": to_compare}
