@@ -41,9 +41,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 # A block ends with the document that reaches this many characters.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 6_000_000
 # Encoded words that a task remembers before it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
+# Texts decoded together.
+DECODED_ROWS = 500
 
 PACKED = "bucket int, block bigint, part int, numbers binary, data binary, doc_ids array<string>, n_words array<bigint>, n_distinct bigint"
 
@@ -150,10 +152,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = BLOCK_CH
                 words = json.loads(zstandard.decompress(batch.at[at, "data"]))
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                known.update((word, encoder.encode_ordinary(word)) for word in words if word not in known)
+                known.update((word, packed(encoder.encode_ordinary(word))) for word in words if word not in known)
                 ids = [known[word] for word in words]
-                batch.at[at, "numbers"] = squeeze(np.array([len(i) for i in ids]))
-                batch.at[at, "data"] = squeeze(np.array([token for i in ids for token in i]))
+                batch.at[at, "numbers"] = squeeze(np.array([len(i) // 4 for i in ids]))
+                batch.at[at, "data"] = squeeze(np.frombuffer(b"".join(ids), "<u4"))
             yield batch
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -172,8 +174,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         tokens = [shared.value.get(rank, b"") for rank in range(max(shared.value) + 1)]
         table = Pieces(np.frombuffer(b"".join(tokens), np.uint8), np.array([len(token) for token in tokens]))
         for batch in batches:
-            decoded = [table.strung(np.frombuffer(ids, "<u4")) for ids in batch["token_ids"].to_pylist()]
-            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
+            # In small parts: a batch may hold the ids of very many texts.
+            for at in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                decoded = [table.strung(np.frombuffer(ids.as_py(), "<u4")) for ids in part["token_ids"]]
+                yield part.append_column("decoded", pa.array(decoded, pa.binary()))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(look_up, f"{schema}, decoded binary")
