@@ -25,6 +25,7 @@ import re
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -96,8 +97,7 @@ def _split(buckets: int, block_chars: int, positions: bool):
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_ids, texts in _blocks(batches, block_chars):
             block = _name(doc_ids, texts)
-            seen: dict[str, int] = defaultdict()
-            seen.default_factory = seen.__len__
+            seen: dict[str, int] = defaultdict(count().__next__)
             found = []
             for text in texts:
                 numbers = map(seen.__getitem__, WORD.findall(text))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -108,10 +108,9 @@ def _pack(buckets: int, sizes: int):
         yield pd.DataFrame([(bucket, *values) for bucket, values in rows.items()], columns=["bucket", "langs", "phrases", "counts"])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbered: dict[bytes, int] = defaultdict()
-        numbered.default_factory = numbered.__len__
+        numbered: dict[bytes, int] = defaultdict(count(1).__next__, {BREAK: 0})
         found: dict[str, list[np.ndarray]] = defaultdict(list)
-        waiting = numbered[BREAK]
+        waiting = 0
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 for part in words(text):
@@ -119,9 +118,9 @@ def _pack(buckets: int, sizes: int):
                     waiting += len(part)
                     if waiting >= BLOCK_WORDS:
                         yield from rows_of(numbered, found)
-                        numbered.clear()
+                        numbered = defaultdict(count(1).__next__, {BREAK: 0})
                         found.clear()
-                        waiting = numbered[BREAK]
+                        waiting = 0
         if found:
             yield from rows_of(numbered, found)
 
