@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from twinledger.sources import exports as X
-from twinledger.sources.files import export_files_from_folder, numbered_lines
+from twinledger.sources.files import export_files_from_folder, numbered_lines, scan_csv
 
 HEADER = "Pers.No.\tLast name First name\tPY\tFor-pe\tPmt date\tWT\tWage Type Long Text\tNumber\tAmount"
 
@@ -77,3 +77,27 @@ def test_folder_files_through_inventory_and_batch(spark, tmp_path):
     _, outcomes = I.batch_parse(files)
     got = {r.file_name: (r.status, r.rows) for r in outcomes.collect()}
     assert got == {"one.txt": ("success", 1), "one_again.txt": ("success", 1)}
+
+
+@pytest.mark.parametrize("delimiter", [",", "|", "\\"])
+def test_quoted_fields_of_any_delimiter(spark, tmp_path, delimiter):
+    odd = ["", "NA", " a ", 'q"x', '"', '""', "end\\", f"a{delimiter}b", "a\nb", "a\r\nb", "\r", "#c", "ü€", f'"{delimiter}"', "null"]
+    quoted = lambda f: '"' + f.replace('"', '""') + '"' if set(f) & {delimiter, '"', "\n", "\r"} else f
+    rows = [(a, b, "z") for a in odd for b in odd]
+    for part in range(3):
+        lines = [delimiter.join(map(quoted, row)) for row in [("x", "y.1", "z"), *rows[part::3]]]
+        (tmp_path / f"{part}.csv").write_bytes("\n".join(lines).encode())
+    found = scan_csv(spark, str(tmp_path), delimiter)
+    assert found.columns == ["x", "y.1", "z"]
+    assert sorted(map(tuple, found.collect())) == sorted(rows)
+
+
+def test_uneven_rows_and_missing_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b,c\n1,2\n1,2,3,4\n1,2,3,\n"a,b","c,"\n"x,y",2,3,"4,"\nlast')
+    assert scan_csv(spark, str(tmp_path / "a.csv")).count() == 3
+    found = scan_csv(spark, str(tmp_path / "a.csv")).collect()
+    assert sorted(map(tuple, found)) == [("1", "2", ""), ("a,b", "c,", ""), ("last", "", "")]
+    with pytest.raises(Exception, match="gone.csv"):
+        scan_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "gone.csv")])
+    with pytest.raises(ValueError, match="delimiter"):
+        scan_csv(spark, str(tmp_path), '"')

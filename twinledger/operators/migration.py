@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.amounts import AMOUNT_TYPE, amount_value
 from twinledger.functions.text import WHITE_SPACE_CHARS, clean_text, not_blank, trim_edges
+from twinledger.operators.ranking import group_row_number
 from twinledger.operators.totals import TOTAL_TYPE, UNCATEGORIZED, category_of, map_ids, status_column
 from twinledger.sources.tables import LEGACY_SYSTEM, NEW_SYSTEM
 
 PERIOD_KEYS = ["ecp_id", "wage_type", "period"]
 
 
-def _pay(lines: DataFrame, *extra: str) -> DataFrame:
+def pay_of(lines: DataFrame, *extra: str) -> DataFrame:
     """``pers_no, wage_type, period`` as clean text (null as '') and the amount value ``v``."""
     return lines.select(
         *extra,
@@ -30,7 +31,7 @@ def _pay(lines: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _in_new_numbers(legacy: DataFrame, id_map: DataFrame) -> DataFrame:
+def in_new_numbers(legacy: DataFrame, id_map: DataFrame) -> DataFrame:
     """Rows of legacy numbers with ``ecp_id`` in place of ``pers_no``; those without a mapping are dropped."""
     return map_ids(legacy, id_map).drop("pers_no").withColumnRenamed("new_pers_no", "ecp_id")
 
@@ -41,9 +42,9 @@ def reconcile_by_period(legacy_lines: DataFrame, new_lines: DataFrame, id_map: D
     Gaps of different periods can't cancel out here, as they can in totals over
     all periods.  Every line counts; a side without lines has 0.
     """
-    legacy = _pay(legacy_lines).groupBy("pers_no", "wage_type", "period").agg(F.sum("v").alias("ecc"))
-    legacy = _in_new_numbers(legacy, id_map).select(*PERIOD_KEYS, "ecc", F.lit(None).cast(AMOUNT_TYPE).alias("ecp"))
-    new = _pay(new_lines).select(F.col("pers_no").alias("ecp_id"), "wage_type", "period", F.lit(None).cast(TOTAL_TYPE).alias("ecc"), F.col("v").alias("ecp"))
+    legacy = pay_of(legacy_lines).groupBy("pers_no", "wage_type", "period").agg(F.sum("v").alias("ecc"))
+    legacy = in_new_numbers(legacy, id_map).select(*PERIOD_KEYS, "ecc", F.lit(None).cast(AMOUNT_TYPE).alias("ecp"))
+    new = pay_of(new_lines).select(F.col("pers_no").alias("ecp_id"), "wage_type", "period", F.lit(None).cast(TOTAL_TYPE).alias("ecc"), F.col("v").alias("ecp"))
     total = lambda side: F.coalesce(F.sum(side), F.lit(0)).cast(AMOUNT_TYPE)
     sums = legacy.unionByName(new).groupBy(*PERIOD_KEYS).agg(total("ecc").alias("ecc_amount"), total("ecp").alias("ecp_amount"))
     ecc, ecp = F.col("ecc_amount"), F.col("ecp_amount")
@@ -66,8 +67,8 @@ def open_lines(legacy_lines: DataFrame, new_lines: DataFrame, id_map: DataFrame)
     """
     place = ["file_name", "line_no"]
     columns = ["system", *place, *PERIOD_KEYS, "v"]
-    legacy = _in_new_numbers(_pay(legacy_lines, *place), id_map).withColumn("system", F.lit(LEGACY_SYSTEM))
-    new = _pay(new_lines, *place).withColumnRenamed("pers_no", "ecp_id").withColumn("system", F.lit(NEW_SYSTEM))
+    legacy = in_new_numbers(pay_of(legacy_lines, *place), id_map).withColumn("system", F.lit(LEGACY_SYSTEM))
+    new = pay_of(new_lines, *place).withColumnRenamed("pers_no", "ecp_id").withColumn("system", F.lit(NEW_SYSTEM))
     both = legacy.select(*columns).unionByName(new.select(*columns))
     more = F.sum(F.when(F.col("system") == LEGACY_SYSTEM, 1).otherwise(-1))
     surplus = both.groupBy(*PERIOD_KEYS, "v").agg(more.alias("more")).where("more != 0")
@@ -85,8 +86,8 @@ def recoded_wage_types(legacy_lines: DataFrame, new_lines: DataFrame, id_map: Da
     is a pair's part of all cases of its legacy code.
     """
     usable = lambda lines: lines.where(not_blank("pers_no") & not_blank("for_period") & not_blank("wage_type"))
-    distinct = lambda lines: _pay(usable(lines)).where("v != 0").distinct()
-    legacy = _in_new_numbers(distinct(legacy_lines), id_map).withColumn("legacy", F.lit(True))
+    distinct = lambda lines: pay_of(usable(lines)).where("v != 0").distinct()
+    legacy = in_new_numbers(distinct(legacy_lines), id_map).withColumn("legacy", F.lit(True))
     new = distinct(new_lines).withColumnRenamed("pers_no", "ecp_id").withColumn("legacy", F.lit(False))
     codes = legacy.unionByName(new).groupBy("ecp_id", "period", "v", "wage_type").agg(
         F.bool_and("legacy").alias("legacy_only"), F.bool_or("legacy").alias("on_legacy")
@@ -114,7 +115,7 @@ def delivery_changes(lines: DataFrame, id_map: DataFrame, since: datetime | None
     )
     sums = [F.sum("v").alias("after"), F.sum(F.when(F.col("early"), F.col("v"))).alias("before"), F.count_if("early").alias("lines_before")]
     sums = state.groupBy("source_system", "pers_no", "wage_type").agg(*sums)
-    legacy = _in_new_numbers(sums.where("source_system = 'legacy'"), id_map)
+    legacy = in_new_numbers(sums.where("source_system = 'legacy'"), id_map)
     both = legacy.unionByName(sums.where("source_system = 'new'").withColumnRenamed("pers_no", "ecp_id"))
     side = lambda system, name: F.coalesce(F.sum(F.when(F.col("source_system") == system, F.col(name))), F.lit(0)).cast(AMOUNT_TYPE)
     totals = both.groupBy("ecp_id", "wage_type").agg(
@@ -183,7 +184,7 @@ def suggest_mappings(legacy_lines: DataFrame, new_lines: DataFrame, id_map: Data
     persons = lambda lines, number: lines.select("name", trim_edges("pers_no").alias(number)).distinct()
     pairs = persons(legacy, "legacy_pers_no").join(persons(new, "new_pers_no"), "name").drop("name").distinct()
     # A person's pay counts under every name that the person has.
-    pay = lambda lines: _pay(lines).where("v != 0").distinct()
+    pay = lambda lines: pay_of(lines).where("v != 0").distinct()
     facts = ["name", "period", "wage_type", "v"]
     of_names = lambda lines, all_lines, number: persons(lines, number).join(pay(all_lines).withColumnRenamed("pers_no", number), number)
     shared = of_names(legacy, legacy_lines, "legacy_pers_no").join(of_names(new, new_lines, "new_pers_no"), facts)
@@ -195,3 +196,49 @@ def suggest_mappings(legacy_lines: DataFrame, new_lines: DataFrame, id_map: Data
     )
     order = Window.partitionBy("legacy_pers_no").orderBy(F.desc("shared_pay"), "new_pers_no")
     return found.withColumn("place", F.row_number().over(order).cast("bigint"))
+
+
+FACTS = ["period", "wage_type", "v"]
+
+
+def doubtful_mappings(legacy_lines: DataFrame, new_lines: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Mapped legacy numbers that have more pay lines in common with another new number than with their own.
+
+    A pay line is a distinct period, wage type and amount.  A number that shares
+    more of a person's n lines than the s that the mapped one shares must have
+    one of any n - s lines.  So candidates are searched by the rarest n - s
+    lines only: persons that agree with their mapping need no search, and pay
+    that very many persons have is hardly ever looked up.
+    """
+    distinct = lambda lines: pay_of(lines).where("v != 0 and pers_no != ''").distinct()
+    new = distinct(new_lines).withColumnRenamed("pers_no", "other").checkpoint()
+    holders = new.groupBy(*FACTS).agg(F.count("*").alias("holders"))
+    own = new.select(F.col("other").alias("new_pers_no"), *FACTS, F.lit(1).alias("own"))
+    legacy = map_ids(distinct(legacy_lines), id_map).withColumnRenamed("pers_no", "legacy_pers_no")
+    legacy = legacy.join(own, ["new_pers_no", *FACTS], "left").join(holders, FACTS, "left")
+    legacy = legacy.select("legacy_pers_no", "new_pers_no", *FACTS, "own", F.coalesce("holders", F.lit(0)).alias("holders")).checkpoint()
+
+    persons = legacy.groupBy("legacy_pers_no", F.col("new_pers_no").alias("mapped_pers_no")).agg(F.count("own").alias("mapped_shared"), F.count("*").alias("pay_lines"))
+    open_persons = persons.where("mapped_shared < pay_lines")
+    lines = legacy.select("legacy_pers_no", *FACTS, "holders").join(open_persons, "legacy_pers_no")
+    rare = group_row_number(lines, ["legacy_pers_no"], [F.col(c) for c in ("holders", *FACTS)], "place")
+    rare = rare.where("place <= pay_lines - mapped_shared and holders > 0")
+    sizes = new.groupBy("other").agg(F.count("*").alias("n"))
+    pairs = rare.join(new, FACTS).select("legacy_pers_no", "other", "pay_lines", "mapped_shared").distinct()
+    pairs = pairs.join(sizes, "other").where("n > mapped_shared").select("legacy_pers_no", "other", (F.col("n") < F.col("pay_lines")).alias("fewer")).checkpoint()
+
+    # Lines in common are looked up from the number that has fewer.
+    facts = legacy.select("legacy_pers_no", *FACTS)
+    by_new = pairs.where("fewer").join(new, "other").join(facts, ["legacy_pers_no", *FACTS])
+    by_legacy = pairs.where("not fewer").join(facts, "legacy_pers_no").join(new, ["other", *FACTS])
+    shared = by_new.select("legacy_pers_no", "other").unionByName(by_legacy.select("legacy_pers_no", "other"))
+    shared = shared.groupBy("legacy_pers_no", "other").agg(F.count("*").alias("shared"))
+    best = shared.groupBy("legacy_pers_no").agg(F.min_by("other", F.struct(-F.col("shared"), "other")).alias("best_pers_no"), F.max("shared").alias("best_shared"))
+    found = persons.join(best, "legacy_pers_no").where("best_shared > mapped_shared")
+
+    names = lambda lines, number: lines.select(trim_edges("pers_no").alias(number), plain_name("emp_name").alias("name")).where("name != ''").distinct()
+    both = found.select("legacy_pers_no", "best_pers_no").join(names(legacy_lines, "legacy_pers_no"), "legacy_pers_no")
+    alike = both.join(names(new_lines, "best_pers_no"), ["best_pers_no", "name"]).select("legacy_pers_no", F.lit(True).alias("alike")).distinct()
+    return found.join(alike, "legacy_pers_no", "left").select(
+        "legacy_pers_no", "mapped_pers_no", "mapped_shared", "best_pers_no", "best_shared", "pay_lines", F.coalesce("alike", F.lit(False)).alias("same_name")
+    )

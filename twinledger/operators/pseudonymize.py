@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.text import not_blank, trim_edges
+from twinledger.functions.amounts import amount_value
+from twinledger.functions.text import clean_text, not_blank, trim_edges
 from twinledger.functions.tokens import hash_token, sequence_token
 from twinledger.operators.ranking import global_row_number
+from twinledger.operators.totals import same_number
+from twinledger.sources.tables import LEGACY_SYSTEM, NEW_SYSTEM
 
 
 def hash_names(name: Column, digits: int = 8, salt: str = "") -> Column:
@@ -76,3 +79,34 @@ def pseudonym_audit(lines: DataFrame, digits: int = 8) -> DataFrame:
         F.lit(totals["encoded_cells"]).cast("bigint").alias("encoded_cells"),
         F.lit(distinct_names).cast("bigint").alias("distinct_names"),
     )
+
+
+def person_tokens(legacy_lines: DataFrame, new_lines: DataFrame, id_map: DataFrame) -> DataFrame:
+    """``system, pers_no, person_token``: one token per person of both systems, by first appearance, legacy lines first.
+
+    A mapped legacy number is the person of its new number.  An unmapped one is
+    a person of its own, even if a new number has the same digits.
+    """
+    first = F.min(F.struct("file_name", "line_no")).alias("first")
+    numbers = lambda lines: lines.select(clean_text("pers_no").alias("pers_no"), "file_name", "line_no").where("pers_no != ''").groupBy("pers_no").agg(first)
+    legacy = numbers(legacy_lines).join(id_map.select(F.col("legacy_pers_no").alias("pers_no"), "new_pers_no"), "pers_no", "left")
+    legacy = legacy.select(F.lit(LEGACY_SYSTEM).alias("system"), "pers_no", F.col("new_pers_no").isNull().alias("alone"), F.coalesce("new_pers_no", "pers_no").alias("person"), "first")
+    new = numbers(new_lines).select(F.lit(NEW_SYSTEM).alias("system"), "pers_no", F.lit(False).alias("alone"), F.col("pers_no").alias("person"), "first")
+    both = legacy.unionByName(new)
+    # "ECC" sorts before "ECP".
+    persons = both.groupBy("alone", "person").agg(F.min(F.struct("system", "first")).alias("first"))
+    numbered = global_row_number(persons, [F.col("first"), F.col("alone"), F.col("person")], "n")
+    return both.join(numbered.select("alone", "person", "n"), ["alone", "person"]).select("system", "pers_no", sequence_token(F.col("n")).alias("person_token"))
+
+
+def shareable_lines(legacy_lines: DataFrame, new_lines: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Both systems' pay lines with a person's token (from :func:`person_tokens`) in place of name and number; '' for blank numbers."""
+
+    def side(lines: DataFrame, system: str) -> DataFrame:
+        keys = tokens.where(F.col("system") == system).select(F.col("pers_no").alias("_key"), "person_token")
+        return lines.join(keys, same_number(clean_text(lines["pers_no"]), keys["_key"]), "left").select(
+            F.lit(system).alias("system"), "file_name", F.col("line_no").cast("bigint").alias("line_no"), F.coalesce("person_token", F.lit("")).alias("person_token"),
+            clean_text("for_period").alias("period"), clean_text("wage_type").alias("wage_type"), amount_value("amount").alias("amount"),
+        )
+
+    return side(legacy_lines, LEGACY_SYSTEM).unionByName(side(new_lines, NEW_SYSTEM))

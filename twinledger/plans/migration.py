@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.text import clean_text
+from twinledger.operators import gaps
 from twinledger.operators import keyed_diff as K
 from twinledger.operators import mapping as M
 from twinledger.operators import migration as checks
@@ -50,6 +51,28 @@ def suggest_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.suggest_mappings(*inputs(spark, tables_dir)[:3])
 
 
+def doubtful_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the id map that seem to point at the wrong person."""
+    return checks.doubtful_mappings(*inputs(spark, tables_dir)[:3])
+
+
+def gap_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which known faults explain each gap, and which gaps stay unexplained."""
+    return gaps.gap_causes(*inputs(spark, tables_dir)[:3])
+
+
+def missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of months in which only one system paid a person."""
+    return gaps.missing_months(*inputs(spark, tables_dir)[:3])
+
+
+def gap_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many totals agree and how much money is open after each delivered file."""
+    files = X.first_deliveries(_deliveries(spark, tables_dir))
+    lines = X.scan_by_labels(files, RAW_LABELS, extra=["source_system"])
+    return gaps.gap_history(files, lines, lookups.clean_id_map(read_table(spark, tables_dir, PERS_MAP)))
+
+
 def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.text_files(read_table(spark, tables_dir, EXPORT_FILES)).where(F.col("source_system").isin("legacy", "new"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.operators import pseudonymize as P
+from twinledger.plans.reconcile import inputs
 from twinledger.sources.sinks import write_delimited as write_tsv
 from twinledger.sources.tables import (
     LEGACY_LINES,
@@ -87,6 +88,19 @@ def pseudonymize_exports(
     return tokened.select("system", "file_name", "line_no", "name_token")
 
 
+def shareable_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both systems' pay lines for analysts: no names or numbers, one token per person across both systems.
+
+    The key from number to token is written apart from the lines.
+    """
+    legacy, new, id_map, _ = inputs(spark, tables_dir)
+    out_dir = out_dir or fresh_output_dir(spark, "shareable_lines")
+    P.person_tokens(legacy, new, id_map).write.mode("errorifexists").parquet(f"{out_dir}/restricted/person_tokens")
+    tokens = spark.read.parquet(f"{out_dir}/restricted/person_tokens")
+    P.shareable_lines(legacy, new, tokens).write.mode("errorifexists").parquet(f"{out_dir}/lines")
+    return spark.read.parquet(f"{out_dir}/lines")
+
+
 def write_delimited(
     spark: SparkSession, tables_dir: str, encoding: str = "utf-8", out_dir: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,9 @@ to a few hundred MB.
 file into blocks read by many tasks, and a line's physical number is rebuilt
 exactly from per-block line counts -- one small row per block, summed into
 offsets -- without any task holding a whole file.
+
+``scan_csv`` reads files whose fields may be quoted, such as comma-separated
+ones with commas in their amounts.
 """
 
 from __future__ import annotations
@@ -60,3 +63,32 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     joined = raw.join(offsets, ["file_path", "block"])
     line_no = F.col("offset") + (F.col("mid") - F.col("first_mid")) + 1
     return joined.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
+
+
+def scan_csv(spark: SparkSession, paths: str | list[str], delimiter: str = ",") -> DataFrame:
+    """Headed UTF-8 files with quoted fields as all-text rows; empty fields are ''.
+
+    ``delimiter`` is one character, but no double quote or line break.  A field
+    in double quotes may hold delimiters, line breaks and doubled quotes.  All
+    files have the same header line.  Rows with more fields than it are
+    skipped, missing fields at the end of a row are ''.  A missing file is an
+    error that names it.
+
+    Where a quoted line break ends can only be told from the start of a file,
+    so each file is streamed through one task.
+    """
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError("the delimiter must be a single character, and no double quote or line break")
+    reader = spark.read.options(
+        sep={"\\": "\\\\"}.get(delimiter, delimiter), header=True, multiLine=True, quote='"', escape='"', lineSep="\n", encoding="UTF-8", maxCharsPerColumn=-1,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="PERMISSIVE", columnNameOfCorruptRecord="_uneven",
+    )
+    names = reader.csv(paths).columns
+    quoted = [f"`{name.replace('`', '``')}`" for name in names]
+    rows = reader.schema(", ".join(f"{name} string" for name in [*quoted, "_uneven"])).csv(paths)
+    # Rows with another number of fields come with their text; without its quoted parts each delimiter parts two fields.
+    bare = F.regexp_replace("_uneven", '"[^"]*"', "")
+    fields = F.length(bare) - F.length(F.replace(bare, F.lit(delimiter), F.lit(""))) + 1
+    # Spark doesn't read that text alone, as for a count, so the condition names a field as well.
+    named = F.length(F.coalesce(quoted[0], F.lit(""))) >= 0
+    return rows.where((F.col("_uneven").isNull() | (fields <= len(names))) & named).select(*[F.coalesce(F.col(q), F.lit("")).alias(n) for q, n in zip(quoted, names)])
