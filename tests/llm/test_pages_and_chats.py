@@ -138,3 +138,14 @@ def test_templates_without_telling_names_are_left_out(spark):
             expected[len(expected)] = "\n".join(blocks)
     found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(7))
     assert {r.page_id: r.text for r in found.collect()} == expected
+
+
+def test_conversations_without_an_id_are_one(spark):
+    """Turns made up for the test, with ids that pandas can't hold beside a null."""
+    big = 2**60 + 1
+    rows = [(None, 1, "user", "a"), (None, 2, "assistant", "b"), (big, None, "user", "c"), (big, 2**60 + 3, "assistant", "d"), (big, 2**60 + 2, "user", "e")]
+    ranks = read_ranks()
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").coalesce(1)
+    found = {r["conv_id"]: r for r in read_back(format_conversations(turns, ranks), ranks).collect()}
+    assert {conv_id: r["n_turns"] for conv_id, r in found.items()} == {None: 2, big: 3}
+    assert found[big]["turns_sha256"] == hashlib.sha256(b"user\nc\nuser\ne\nassistant\nd\n").hexdigest()

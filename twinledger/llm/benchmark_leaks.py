@@ -16,8 +16,10 @@ from functools import reduce
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 CHARS_PER_EDIT = 24
 # A place between two of these is inside a word; scripts written without spaces have no such places.
@@ -126,7 +128,10 @@ def _search(docs: DataFrame, block: list[tuple[int, str]]) -> DataFrame:
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "start", "end"])
 
-    return docs.select("doc_id", "text").mapInPandas(search, "doc_id bigint, item_id bigint, edits bigint, start bigint, end bigint")
+    # Ids travel as text: pandas would round whole numbers beside a null.
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    found = texts.mapInPandas(search, "doc_id string, item_id bigint, edits bigint, start bigint, end bigint")
+    return found.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -140,15 +145,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [_search(docs, block) for block in _blocks(benchmark)])
 
 
+def _is_clean(items: Broadcast):
+    @F.pandas_udf(BooleanType())
+    def is_clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = Finder(items.value)
+        for texts in batches:
+            yield pd.Series([not finder.find(normal(text)) for text in texts], dtype=bool)
+
+    return is_clean
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; decided in the document's own row."""
     for block in _blocks(benchmark):
         items = docs.sparkSession.sparkContext.broadcast(block)
 
-        def clean(batches: Iterator[pd.DataFrame], items=items) -> Iterator[pd.DataFrame]:
-            finder = Finder(items.value)
-            for batch in batches:
-                yield batch[[not finder.find(normal(text)) for text in batch["text"]]]
-
-        docs = docs.mapInPandas(clean, docs.schema)
+        docs = docs.where(_is_clean(items)("text"))
     return docs

@@ -65,10 +65,12 @@ def format_conversations(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame
                 bodies.append(len(body) if role == LEARNED_ROLE else 0)
             yield batch.assign(token_ids=ids, head=heads, body=bodies)
 
-    filled = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    # Whole numbers travel as text: pandas would round them beside a null.
+    as_text = [F.col(c).cast("string").alias(c) for c in ("conv_id", "turn")]
+    filled = turns.select(*as_text, *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     encoded = filled.mapInPandas(
-        encode, "conv_id bigint, turn bigint, role string, text string, token_ids binary, head bigint, body bigint"
-    )
+        encode, "conv_id string, turn string, role string, text string, token_ids binary, head bigint, body bigint"
+    ).withColumns({c: F.col(c).cast("bigint") for c in ("conv_id", "turn")})
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     length = F.length("token_ids") / 4
@@ -106,10 +108,11 @@ def read_back(formatted: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             rows = []
             for row in batch.itertuples(index=False):
-                if state is None or row.conv_id != current:
+                conv_id = row.conv_id if isinstance(row.conv_id, str) else None
+                if state is None or conv_id != current:
                     if state is not None:
                         rows.append(done())
-                    current, state = row.conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                    current, state = conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 ids = np.frombuffer(row.token_ids, "<u4")
                 says = int(np.flatnonzero(ids == controls[SAYS])[0])
                 role, text = unescape(decode(ids[1:says])), unescape(decode(ids[says + 1 : -1]))
@@ -124,9 +127,10 @@ def read_back(formatted: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield pd.DataFrame([done()], columns=READ_BACK)
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    ordered = ordered.withColumn("conv_id", F.col("conv_id").cast("string"))
     return ordered.mapInPandas(
-        read, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    )
+        read, "conv_id string, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    ).withColumn("conv_id", F.col("conv_id").cast("bigint"))
 
 
 READ_BACK = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]

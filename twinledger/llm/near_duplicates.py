@@ -154,8 +154,10 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     different texts connect what they are linked with.
     """
     shared_folder(docs.sparkSession)
-    sketches = docs.select("doc_id", "text").mapInPandas(_sketch, "doc_id bigint, n_shingles bigint, words_md5 binary, bands array<bigint>")
-    sketches = stored(sketches, "sketches")
+    # Ids travel as text: pandas would round whole numbers beside a null.
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    sketches = texts.mapInPandas(_sketch, "doc_id string, n_shingles bigint, words_md5 binary, bands array<bigint>")
+    sketches = stored(sketches.withColumn("doc_id", F.col("doc_id").cast("bigint")), "sketches")
     classes = sketches.where("words_md5 is not null").groupBy("words_md5").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )

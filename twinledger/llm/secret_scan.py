@@ -16,6 +16,8 @@ import ahocorasick
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Kind, pattern, group that must be long enough, and how long.
 PATTERNS = [
@@ -73,13 +75,18 @@ def new_bytes(candidate: str, around: str) -> int:
 
 
 def _candidates(text: str) -> Iterator[list[tuple[int, int]]]:
-    """The lines, mostly one, of every string near a sensitive word or directly behind such a string."""
+    """The lines, mostly one, of every string near a sensitive word or directly behind such a string.
+
+    Of ``name=value`` only the value is taken; the word may stand in the name.
+    """
     last, near = 0, False
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         if start < last:
             continue
-        near = near and bool(FOLLOWS.fullmatch(text, last, start)) or bool(SENSITIVE.search(text, max(0, start - BEFORE), start))
+        near = near and bool(FOLLOWS.fullmatch(text, last, start))
+        start = end - len(_value(m[0]))
+        near = near or bool(SENSITIVE.search(text, max(0, start - BEFORE), start))
         last = end
         if not near:
             continue
@@ -171,26 +178,28 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     reported once, by that pattern.  Each document is scanned whole in its own
     row; nothing is shuffled.
     """
-    schema = "doc_id bigint, " + ", ".join(f"n_{kind} bigint" for kind in KINDS) + ", base_spans string, spans string"
-    return docs.select("doc_id", "text").mapInPandas(_scan, schema)
+    schema = "doc_id string, " + ", ".join(f"n_{kind} bigint" for kind in KINDS) + ", base_spans string, spans string"
+    # Ids travel as text: pandas would round whole numbers beside a null.
+    found = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(_scan, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
-def _redact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = []
-        for text in batch["text"]:
-            at, parts = 0, []
-            for start, _, end in find_secrets(text) if text else []:
-                if end > at:
-                    parts += [text[at:start], REDACTED] if start >= at else []
-                    at = end
-            texts.append("".join([*parts, text[at:]]) if text else text)
-        yield batch.assign(text=texts)
+REDACTED = "[redacted]"
 
 
-REDACTED = "[redacted]"
+@F.pandas_udf(StringType())
+def _redacted(texts: pd.Series) -> pd.Series:
+    out = []
+    for text in texts:
+        at, parts = 0, []
+        for start, _, end in find_secrets(text) if text else []:
+            if end > at:
+                parts += [text[at:start], REDACTED] if start >= at else []
+                at = end
+        out.append("".join([*parts, text[at:]]) if text else text)
+    return pd.Series(out, dtype=object)
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret replaced by ``REDACTED`` (overlapping ones by one); other columns stay."""
-    return docs.mapInPandas(_redact, docs.schema)
+    return docs.withColumn("text", _redacted("text"))
