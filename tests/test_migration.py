@@ -140,6 +140,14 @@ def test_audit_of_odd_files(spark):
     }
 
 
+def test_audit_of_a_long_file(spark):
+    # Made up for this test: memory must not grow with lines times file size.
+    lines = [f"{n}\tName {n % 97}\t{n}.50" for n in range(60_000)]
+    content = "\n".join(["Pers.No.\tName\tAmount", *lines]).encode()
+    df = spark.createDataFrame([("long.txt", "new", bytearray(content))], "file_name string, source_system string, content binary")
+    assert [tuple(r)[2:] for r in exports.load_audit(df).collect()] == [(60_001, 1, 0, 0, 0, 60_000, 0, 0)]
+
+
 def state(spark, tables: str, since: datetime | None, tmp_path, run: str) -> dict:
     """The totals from the raw files received before ``since``."""
     lines = ingest.raw_lines(migration._deliveries(spark, tables).where(F.lit(since is None) | (F.col("received_at") < F.lit(since))))
