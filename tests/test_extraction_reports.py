@@ -129,3 +129,23 @@ def test_person_lookup_equals_the_filtered_documents(spark, tiny):
     want = docs.where(docs.ecp_id == some)
     assert got.count() == want.count() == 1
     assert got.exceptAll(want).count() == 0
+
+
+def test_side_by_side_reads_each_export_once(spark, tiny, capsys):
+    reports.side_by_side(spark, tiny).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("/legacy_lines.parquet") == plan.count("/new_lines.parquet") == 1
+
+
+def test_reports_loaded_whole_give_the_same_rows(spark, tmp_path):
+    # Report lines made up for the test, with every line end and empty edge fields.
+    def line(n: int) -> str:
+        return "\t".join(["", f"é{n}", *["x"] * (len(S.REPORT_COLUMNS) - 3), ""])
+
+    header = "\t".join(S.REPORT_COLUMNS)
+    bodies = [f"====\r\n{header}\r\n{line(1)}\r\n\r\n{line(2)}", f"﻿{line(3)}\r{line(4)}\n", f"﻿{header}\n{line(5)}\tmore\n", ""]
+    for n, body in enumerate(bodies):
+        (tmp_path / f"report {n}.txt").write_bytes(body.encode())
+    want = sorted(reports.scan_report_rows(spark, str(tmp_path)).collect())
+    assert [r.ecc_id for r in want] == ["é1", "é2", "é3", "é4"]
+    assert sorted(reports.scan_report_rows(spark, str(tmp_path), whole_files=True).collect()) == want
