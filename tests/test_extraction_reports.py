@@ -51,6 +51,13 @@ def test_person_report_side_outputs_agree(spark, tiny, tmp_path):
     assert spark.read.parquet(str(tmp_path / "discrepancies")).count() == invalid
 
 
+def test_stored_lines_are_in_order_by_person(spark, tiny, tmp_path):
+    extraction.extract_person_reports(spark, tiny, out_dir=str(tmp_path))
+    for file in (tmp_path / "lines").glob("*.parquet"):
+        places = [tuple(r) for r in spark.read.parquet(str(file)).select("new_id", "system", "line_order").collect()]
+        assert places == sorted(places)
+
+
 CANON = "system string, file_name string, line_no bigint, entity_id string, code string, code_text string"
 CATALOG = "wage_type string, long_text string, category string"
 

extract_person_reports: number sorted lines where they are

Symptom: Storing the numbered lines spilled to disk, because all lines of one person were joined and sorted in a single task.
Evidence: On 30 times the sf0.1 tables (6 tasks in a heap of 1,800 MB, one person with a tenth of the lines), the join with each group's first position spilled 48.5 MB and the sort before the write 35.2 MB.
Fix: Each partition of the sorted lines numbers its own part of a person and adds the rows of earlier partitions, so that join and the second sort by person are gone. The stored files follow the order of persons; one that crosses a partition's end continues in the next file.
Effect: at 1 GB of input CPU 1122 -> 1062 s, shuffle 6.43 -> 4.33 GB, spill 0.08 -> 0.00 GB, read 1.49 -> 1.46 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 839 -> 503 MB; at 6 GB of input CPU 5181 -> 4466 s, shuffle 45.99 -> 33.73 GB, spill 0.49 -> 0.11 GB, read 6.83 -> 6.57 GB, longest task 66 -> 48 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1238 -> 1130 s, shuffle 6.32 -> 4.25 GB, spill 0.47 -> 0.00 GB, read 1.61 -> 1.59 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 873 -> 470 MB.

@@ -61,17 +61,28 @@ def group_row_number(df: DataFrame, groups: list[str], order: list[Column], name
     """1-based position of each row within its group, in ``order``, safe for huge groups.
 
     A window partitioned by the group would send a hot group (one person with
-    a third of all lines) to one task.  Instead rows are numbered globally in
-    (group, order) -- a range sort that splits a hot group across tasks -- and
-    each group's first global position, a map-side combined minimum, is
-    subtracted.
+    a third of all lines) to one task.  Instead a range sort by (group, order)
+    splits a hot group across partitions, and each partition numbers its part
+    of a group.  Only a partition's first group can have begun in an earlier
+    one, so the rows counted before are one small row per partition.
+
+    The result keeps the partitions of the range sort and their order.
     """
     group_order = [F.col(g).asc_nulls_first() for g in groups]
-    numbered = global_row_number(df, group_order + list(order), "_gpos")
-    keys = [F.col(g).alias(f"_g_{g}") for g in groups]
-    starts = numbered.groupBy(*keys).agg(F.min("_gpos").alias("_start"))
-    cond = [numbered[g].eqNullSafe(starts[f"_g_{g}"]) for g in groups]
-    joined = numbered.join(starts, cond)
-    return joined.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("bigint")).drop(
-        "_gpos", "_start", *[f"_g_{g}" for g in groups]
+    ordered = df.orderBy(*group_order, *order).checkpoint(eager=True)
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT).cast("int"))
+
+    keys = {g: f"_g_{g}" for g in groups}
+    sizes = tagged.groupBy(F.col("_part").alias("_in"), *[F.col(g).alias(k) for g, k in keys.items()]).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*keys.values()).orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    begun = sizes.withColumn("_before", F.sum("_rows").over(earlier)).where("_before IS NOT NULL").drop("_rows")
+
+    # Every row stays in its partition, but now Spark knows that the window needs no other one.
+    placed = tagged.repartitionById(max(1, ordered.rdd.getNumPartitions()), "_part")
+    numbered = placed.withColumn("_n", F.row_number().over(Window.partitionBy("_part", *groups).orderBy("_mid")))
+    continued = [F.col("_part") == F.col("_in"), *[F.col(g).eqNullSafe(F.col(k)) for g, k in keys.items()]]
+    joined = numbered.join(F.broadcast(begun), continued, "left")
+    return joined.withColumn(name, F.col("_n") + F.coalesce("_before", F.lit(0))).drop(
+        "_mid", "_part", "_n", "_in", "_before", *keys.values()
     )

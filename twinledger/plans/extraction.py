@@ -100,13 +100,8 @@ def extract_person_reports(spark: SparkSession, tables_dir: str, out_dir: str |
         "new_id", "legacy_id", "system", "line_order", "file_name", "line_no",
         *V.CANONICAL_FIELDS, "category", "is_valid", "expected_text",
     ]
-    (
-        ordered.select(*columns)
-        .repartition("new_id")
-        .sortWithinPartitions("new_id", "system", "line_order")
-        .write.mode("errorifexists")
-        .parquet(f"{out_dir}/lines")
-    )
+    # The numbered lines are in order by person already; a person with very many lines spans several files.
+    ordered.select(*columns).write.mode("errorifexists").parquet(f"{out_dir}/lines")
     lines = spark.read.parquet(f"{out_dir}/lines")
     V.code_discrepancies(lines).write.mode("errorifexists").parquet(f"{out_dir}/discrepancies")
     counts = V.validity_counts(lines)
