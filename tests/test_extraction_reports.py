@@ -144,6 +144,33 @@ def test_side_by_side_reads_each_export_once(spark, tiny, capsys):
     assert plan.count("/legacy_lines.parquet") == plan.count("/new_lines.parquet") == 1
 
 
+def test_report_is_computed_once_and_keeps_persons_together(spark, tiny, tmp_path, capsys):
+    rows = reports.side_by_side_report(spark, tiny, out_dir=str(tmp_path))
+    rows.explain()
+    assert "_lines.parquet" not in capsys.readouterr().out
+    written = []
+    for file in (tmp_path / "report").glob("*.csv"):
+        header, *lines = file.read_text().removesuffix("\n").split("\n")
+        assert header.split("\t") == S.REPORT_COLUMNS
+        written += [line.split("\t")[:3] for line in lines]
+    starts = [(ecp, ecc) for ecp, ecc, place in written if place == "1"]
+    assert len(starts) == len(set(starts)) == rows.select("ecp_id", "ecc_id").distinct().count()
+    for before, row in zip(written, written[1:]):
+        assert row[2] == "1" or (row[:2] == before[:2] and int(row[2]) == int(before[2]) + 1)
+    assert len(written) == rows.count()
+
+
+def test_report_rows_are_numbered_within_the_pair_without_a_shuffle(spark, tiny, capsys):
+    pairs = S.side_by_side(extraction.stacked(spark, tiny), keep_pair=True)
+    want = S.report_rows(pairs.drop(*S.PAIR))
+    assert sorted(S.report_rows(pairs).collect(), key=str) == sorted(want.collect(), key=str)
+    shuffles = []
+    for rows in (pairs, S.report_rows(pairs)):
+        rows.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange hashpartitioning"))
+    assert shuffles[0] == shuffles[1]
+
+
 def test_reports_loaded_whole_give_the_same_rows(spark, tmp_path):
     # Report lines made up for the test, with every line end and empty edge fields.
     def line(n: int) -> str:
