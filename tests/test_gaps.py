@@ -158,6 +158,17 @@ def test_doubtful_mappings_with_common_pay(spark):
     assert {tuple(r)[:-1] for r in found} == doubts(old, new, ids) and found
 
 
+def test_doubtful_mappings_rank_only_pay_that_another_number_has(spark, monkeypatch):
+    ranked, rank = [], checks.group_row_number
+    monkeypatch.setattr(checks, "group_row_number", lambda df, *a: ranked.extend(df.collect()) or rank(df, *a))
+    # o1 has pay of n3 and pay that nobody else has; what o2 does not share with n2, nobody has.
+    old = lines_of(spark, [("o1", "01", "A", "1"), ("o1", "01", "B", "2"), ("o1", "01", "C", "7"), ("o2", "01", "A", "5"), ("o2", "01", "B", "6")])
+    new = lines_of(spark, [("n3", "01", "A", "1"), ("n3", "01", "B", "2"), ("n1", "01", "A", "1"), ("n2", "01", "A", "5")])
+    found = checks.doubtful_mappings(old, new, spark.createDataFrame([("o1", "n1"), ("o2", "n2")], MAP)).collect()
+    assert [tuple(r)[:-1] for r in found] == [("o1", "n1", 1, "n3", 2, 3)]
+    assert sorted((r.legacy_pers_no, r.wage_type) for r in ranked) == [("o1", "A"), ("o1", "B")]
+
+
 def test_gap_history(spark, tiny):
     deliveries = exports.text_files(read_table(spark, tiny, "export_files")).where("source_system in ('legacy', 'new')")
     files = exports.first_deliveries(deliveries)

@@ -204,11 +204,12 @@ FACTS = ["period", "wage_type", "v"]
 def doubtful_mappings(legacy_lines: DataFrame, new_lines: DataFrame, id_map: DataFrame) -> DataFrame:
     """Mapped legacy numbers that have more pay lines in common with another new number than with their own.
 
-    A pay line is a distinct period, wage type and amount.  A number that shares
-    more of a person's n lines than the s that the mapped one shares must have
-    one of any n - s lines.  So candidates are searched by the rarest n - s
-    lines only: persons that agree with their mapping need no search, and pay
-    that very many persons have is hardly ever looked up.
+    A pay line is a distinct period, wage type and amount.  Of a person's lines,
+    let n be those that any new number has, and s those that the mapped one has.
+    A number that shares more than s must have one of any n - s of them.  So
+    candidates are searched by the rarest n - s lines only: persons whose other
+    lines nobody has need no search, and pay that very many persons have is
+    hardly ever looked up.
     """
     distinct = lambda lines: pay_of(lines).where("v != 0 and pers_no != ''").distinct()
     new = distinct(new_lines).withColumnRenamed("pers_no", "other").checkpoint()
@@ -218,17 +219,19 @@ def doubtful_mappings(legacy_lines: DataFrame, new_lines: DataFrame, id_map: Dat
     legacy = legacy.join(own, ["new_pers_no", *FACTS], "left").join(holders, FACTS, "left")
     legacy = legacy.select("legacy_pers_no", "new_pers_no", *FACTS, "own", F.coalesce("holders", F.lit(0)).alias("holders")).checkpoint()
 
-    persons = legacy.groupBy("legacy_pers_no", F.col("new_pers_no").alias("mapped_pers_no")).agg(F.count("own").alias("mapped_shared"), F.count("*").alias("pay_lines"))
-    open_persons = persons.where("mapped_shared < pay_lines")
-    lines = legacy.select("legacy_pers_no", *FACTS, "holders").join(open_persons, "legacy_pers_no")
+    persons = legacy.groupBy("legacy_pers_no", F.col("new_pers_no").alias("mapped_pers_no")).agg(
+        F.count("own").alias("mapped_shared"), F.count("*").alias("pay_lines"), (F.count_if(F.col("holders") > 0) - F.count("own")).alias("elsewhere")
+    )
+    held = legacy.where("holders > 0")
+    lines = held.select("legacy_pers_no", *FACTS, "holders").join(persons.where("elsewhere > 0"), "legacy_pers_no")
     rare = group_row_number(lines, ["legacy_pers_no"], [F.col(c) for c in ("holders", *FACTS)], "place")
-    rare = rare.where("place <= pay_lines - mapped_shared and holders > 0")
+    rare = rare.where("place <= elsewhere")
     sizes = new.groupBy("other").agg(F.count("*").alias("n"))
     pairs = rare.join(new, FACTS).select("legacy_pers_no", "other", "pay_lines", "mapped_shared").distinct()
     pairs = pairs.join(sizes, "other").where("n > mapped_shared").select("legacy_pers_no", "other", (F.col("n") < F.col("pay_lines")).alias("fewer")).checkpoint()
 
     # Lines in common are looked up from the number that has fewer.
-    facts = legacy.select("legacy_pers_no", *FACTS)
+    facts = held.select("legacy_pers_no", *FACTS)
     by_new = pairs.where("fewer").join(new, "other").join(facts, ["legacy_pers_no", *FACTS])
     by_legacy = pairs.where("not fewer").join(facts, "legacy_pers_no").join(new, ["other", *FACTS])
     shared = by_new.select("legacy_pers_no", "other").unionByName(by_legacy.select("legacy_pers_no", "other"))
